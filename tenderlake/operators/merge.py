@@ -76,7 +76,7 @@ def _group_keys(prefix: str, side: str) -> list[Column]:
 
 
 def silver_change_log(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Every incoming notice with its change kind and old/new Gold group keys.
+    """Every incoming notice: its new Silver row, change kind and old/new Gold group keys.
 
     ``incoming`` holds one Silver row per id. ``change`` is insert, update or
     unchanged; comparison covers every column except ``data_coleta``.
@@ -90,7 +90,7 @@ def silver_change_log(current: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise(F.lit(UNCHANGED))
     )
     return joined.select(
-        F.col(f"new.{SILVER_KEY}").alias(SILVER_KEY),
+        *[F.col(f"new.{c}").alias(c) for c in SILVER_COLUMNS],
         change.alias("change"),
         *_group_keys("old_", "old"),
         *_group_keys("new_", "new"),

@@ -99,7 +99,9 @@ def table_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted and changed notices of the batch with their old and new group keys."""
     log = silver_change_log(_silver_store(spark, data_dir), _incoming_silver(spark, data_dir, None))
-    return log.where(F.col("change").isin(INSERT, UPDATE))
+    return log.where(F.col("change").isin(INSERT, UPDATE)).select(
+        SILVER_KEY, "change", "old_uf", "old_dia", "old_ano", "old_mes", "new_uf", "new_dia", "new_ano", "new_mes"
+    )
 
 
 def batch_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
