@@ -13,7 +13,6 @@ from tenderlake.operators.merge import rows_differ
 from tenderlake.schemas import FLAT_COLUMNS, SILVER_COLUMNS, SILVER_KEY
 from tenderlake.session import new_run_folder
 from tenderlake.sources import messages as msg
-from tenderlake.sources.store import stage, write_table
 from tenderlake.sources.tables import read_table
 
 
@@ -88,13 +87,12 @@ def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw-topic messages merged field by field into the raw store; the merged store replaces the working copy."""
+    """Raw-topic messages merged field by field, in offset order, into a working copy of the raw store."""
+    from tenderlake.plans.bronze_table import merge_into_bronze, read_bronze_table, seed_bronze_table
+
     run = new_run_folder(spark, "bronze-upsert")
     path = f"{run}/bronze"
-    write_table(_store(spark, data_dir).select("doc_key", "payload"), path, [])
+    seed_bronze_table(_store(spark, data_dir), path)
     messages = read_table(spark, data_dir, "notice_messages")
-    incoming = bronze.valid_documents(messages, "msg_value", "msg_offset")
-    current = spark.read.parquet(path)
-    merged, _ = stage(bronze.merge_documents(current, incoming).select("doc_key", "payload"), run, "merged")
-    write_table(merged, path, [])
-    return spark.read.parquet(path)
+    merge_into_bronze(spark, path, bronze.valid_documents(messages, "msg_value", "msg_offset"), run)
+    return read_bronze_table(spark, path)
