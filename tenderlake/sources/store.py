@@ -81,8 +81,17 @@ def replace_partitions(
     ``rows`` must hold the complete new content of every touched partition (and
     nothing outside them); ``touched`` lists the partition values, known before
     the write. Returns the partitions that were left empty and cleared.
+
+    Large tables are staged first (``rows`` usually reads the table being
+    rewritten). ``small`` tables (Gold, recomputed from Silver and bounded by
+    states × labels × days) are cached instead of staged.
     """
-    staged, staged_path = stage(rows, work_root, "stage")
+    spark = rows.sparkSession
+    staged_path = None
+    if small:
+        staged = rows.cache()
+    else:
+        staged, staged_path = stage(rows, work_root, "stage")
     (
         cluster_for_write(staged, partition_cols, small)
         .write.mode("overwrite")
@@ -93,13 +102,15 @@ def replace_partitions(
     # Partition names only: a batch touches a bounded set of days or months.
     present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
     cleared = sorted({tuple(t) for t in touched} - present, key=str)
-    spark = rows.sparkSession
     data_schema = T.StructType([f for f in staged.schema.fields if f.name not in partition_cols])
     for values in cleared:
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
             f"{path}/{_partition_dir(partition_cols, values)}"
         )
-    discard_staged(spark, staged_path)
+    if staged_path is None:
+        staged.unpersist()
+    else:
+        discard_staged(spark, staged_path)
     return cleared
 
 
