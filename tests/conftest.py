@@ -17,6 +17,10 @@ def sf_dir(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the test helpers (such as fake_search) by module name.
+    here = os.path.dirname(os.path.abspath(__file__))
+    repo = os.path.dirname(here)
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [here, repo, os.environ.get("PYTHONPATH", "")] if p)
     work = tempfile.mkdtemp(prefix="tenderlake-tests-")
     builder = (
         SparkSession.builder.master("local[4]")
