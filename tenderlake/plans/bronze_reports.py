@@ -51,8 +51,12 @@ def silver_from_documents(store: DataFrame, run_time: dt.datetime | None = None)
 
 
 def silver_from_bronze(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """The Silver table rebuilt from the raw store."""
-    return silver_from_documents(_store(spark, data_dir), run_time)
+    """The Silver table rebuilt from the raw store, written month-partitioned and read back."""
+    from tenderlake.plans.silver_table import read_silver_table, seed_silver_table
+
+    path = f"{new_run_folder(spark, 'silver-from-bronze')}/silver"
+    seed_silver_table(silver_from_documents(_store(spark, data_dir), run_time), path)
+    return read_silver_table(spark, path)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

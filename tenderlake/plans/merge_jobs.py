@@ -22,7 +22,6 @@ from tenderlake.operators.merge import (
     UNCHANGED,
     UPDATE,
     change_counts,
-    keyed_merge,
     replace_rows,
     rows_differ,
     silver_change_log,
@@ -30,7 +29,7 @@ from tenderlake.operators.merge import (
 from tenderlake.operators.silver import silver_transform
 from tenderlake.plans.gold_tables import read_gold_tables, refresh_gold, write_gold_tables
 from tenderlake.plans.silver_table import (
-    MONTH_PARTITION,
+    merge_columns_into_silver,
     merge_into_silver,
     read_silver_table,
     seed_silver_table,
@@ -38,8 +37,6 @@ from tenderlake.plans.silver_table import (
 from tenderlake.functions.text import is_blank
 from tenderlake.schemas import GOLD_MONTH, GOLD_PERIOD_TABLES, SILVER_COLUMNS, SILVER_COMPARED_COLUMNS, SILVER_KEY
 from tenderlake.session import new_run_folder
-from tenderlake.plans.silver_table import month_of
-from tenderlake.sources.store import stage, write_table
 from tenderlake.sources.tables import read_table
 
 
@@ -56,18 +53,14 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keys compare exactly and a null key matches null; the last arrival per key
     wins; supplied columns overwrite (nulls too) and the stored sector and
-    collection time are kept. The merged table replaces the working copy.
+    collection time are kept. The touched months of the working copy are rewritten.
     """
     run = new_run_folder(spark, "keyed-upsert")
     path = f"{run}/silver"
     seed_silver_table(_silver_store(spark, data_dir), path)
     flat = flatten_select(_records(spark, data_dir), keep=("arrival_seq",))
     incoming = latest_per_key(flat, SILVER_KEY, "arrival_seq", drop_blank_keys=False).drop("arrival_seq")
-    current = read_silver_table(spark, path)
-    merged = keyed_merge(current, incoming, [SILVER_KEY])
-    staged, _ = stage(merged, run, "merged")
-    write_table(staged.withColumn("arrival_version", F.lit(None).cast("long")).withColumn(
-        MONTH_PARTITION, month_of(F.col("data_publicacao_pncp"))), path, [MONTH_PARTITION])
+    merge_columns_into_silver(spark, path, incoming, run)
     return read_silver_table(spark, path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenderlake.functions.dates import publication_date
-from tenderlake.operators.merge import change_counts, silver_change_log
+from tenderlake.operators.merge import change_counts, keyed_merge, silver_change_log
 from tenderlake.schemas import SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from tenderlake.sources.store import (
     broadcast_if_small,
@@ -111,6 +111,30 @@ def merge_into_silver(
     return MergeResult(log, counts["inserted"], counts["updated"], counts["unchanged"], months)
 
 
+def merge_columns_into_silver(spark: SparkSession, path: str, incoming: DataFrame, work_root: str) -> list:
+    """Column-wise keyed merge: incoming (key + supplied columns, one row per key) into the table.
+
+    A key in both takes every supplied column (nulls included) and keeps its
+    other columns; a new key gets nulls in them. Keys compare null-safe, so a
+    null key matches the stored null key. Only the touched months are rewritten.
+    Returns the touched months.
+    """
+    inc, inc_path = stage(incoming, work_root, "incoming")
+    current = read_silver_table(spark, path, with_bookkeeping=True)
+    ids = broadcast_if_small(inc.select(SILVER_KEY), BROADCAST_KEYS_MAX_ROWS)
+    same_key = current[SILVER_KEY].eqNullSafe(ids[SILVER_KEY])
+    received_old = current.join(ids, same_key, "left_semi")
+    merged = keyed_merge(received_old.select(*SILVER_COLUMNS), inc, [SILVER_KEY])
+    new_rows, _ = stage(_stored(merged), work_root, "merged-rows")
+    touched = received_old.select(MONTH_PARTITION).unionByName(new_rows.select(MONTH_PARTITION)).distinct()
+    months = [r[0] for r in touched.collect()]
+    scope = current.where(_month_in(months))
+    rows = scope.join(ids, scope[SILVER_KEY].eqNullSafe(ids[SILVER_KEY]), "left_anti").unionByName(new_rows)
+    replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)
+    discard_staged(spark, inc_path)
+    return months
+
+
 def _month_in(months: list) -> "F.Column":
     named = [m for m in months if m is not None]
     cond = F.col(MONTH_PARTITION).isin(named) if named else F.lit(False)

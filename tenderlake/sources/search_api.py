@@ -18,6 +18,9 @@ Usage::
            .option("codigo_modalidade", "8").load())
     notices = paged_scan(log)
 
+With the ``pages`` option (comma-separated page numbers, as listed by
+``pending_pages``) a stopped or failed scan resumes by fetching only those pages.
+
 ``fetcher`` names an importable ``module:function`` taking (url, params, timeout)
 and returning (status or None on timeout, body text); the default uses urllib.
 """
@@ -73,9 +76,10 @@ def urllib_fetcher(url: str, params: dict, timeout: float):
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int, pages: list[int] | None = None):
         self.first = first
         self.last = last
+        self.pages = pages if pages is not None else list(range(first, last + 1))
 
 
 class PageFailed(RuntimeError):
@@ -139,6 +143,11 @@ class NoticeSearchReader(DataSourceReader):
 
     # -- planning and reading ---------------------------------------------
     def partitions(self):
+        if self.opt.get("pages"):
+            # Resuming a scan: fetch only the pages it still owes (see pending_pages).
+            owed = sorted({int(p) for p in self.opt["pages"].split(",") if p.strip()})
+            n = self.pages_per_partition
+            return [PageRange(chunk[0], chunk[-1], chunk) for chunk in (owed[i : i + n] for i in range(0, len(owed), n))]
         self.first_page_rows = self._fetch_page(1)
         total = 1
         last = self.first_page_rows[-1]
@@ -158,10 +167,10 @@ class NoticeSearchReader(DataSourceReader):
         if partition.first == 1 and partition.last == 1 and self.first_page_rows is not None:
             yield from self.first_page_rows
             return
-        for page in range(partition.first, partition.last + 1):
-            yield from self._fetch_page(page)
-            if page < partition.last:
+        for i, page in enumerate(partition.pages):
+            if i:
                 time.sleep(self.delay)
+            yield from self._fetch_page(page)
 
 
 class NoticeSearchSource(DataSource):

@@ -78,3 +78,36 @@ def test_keyed_upsert_keeps_unsupplied_columns(spark):
     # New keys carry no sector or collection time.
     new = got.join(store.select("numero_controle_pncp"), "numero_controle_pncp", "left_anti")
     assert new.where(F.col("ramo_mei").isNotNull() | F.col("data_coleta").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_keyed_upsert_equals_in_memory_merge(spark, sf):
+    from tenderlake.operators.dedup import latest_per_key
+    from tenderlake.operators.flatten import flatten_select
+    from tenderlake.operators.merge import keyed_merge
+
+    d = sf_dir(sf)
+    flat = flatten_select(read_table(spark, d, "notice_records"), keep=("arrival_seq",))
+    incoming = latest_per_key(flat, "numero_controle_pncp", "arrival_seq", drop_blank_keys=False).drop("arrival_seq")
+    want = keyed_merge(read_table(spark, d, "silver_store").select(*SILVER_COLUMNS), incoming, ["numero_controle_pncp"])
+    assert_same_rows(merge_jobs.keyed_upsert(spark, d), want)
+
+
+def test_relabel_rebuilds_gold_and_is_idempotent(spark):
+    from tenderlake.plans.gold_tables import read_gold_tables, write_gold_tables
+    from tenderlake.plans.silver_reports import apply_sector_rules
+    from tenderlake.plans.silver_table import read_silver_table, seed_silver_table
+    from tenderlake.session import new_run_folder
+
+    d = sf_dir("odd")
+    run = new_run_folder(spark, "relabel-test")
+    store = read_table(spark, d, "silver_store")
+    seed_silver_table(store, f"{run}/silver")
+    write_gold_tables(gold.gold_rebuild(store, T), f"{run}/gold", f"{run}/work")
+    moved = apply_sector_rules(spark, f"{run}/silver", f"{run}/gold", f"{run}/work", run_time=T)
+    assert moved.count() > 0
+    again = apply_sector_rules(spark, f"{run}/silver", f"{run}/gold", f"{run}/work2", run_time=T)
+    assert again.count() == 0
+    final = read_silver_table(spark, f"{run}/silver")
+    cols = [c for c in GOLD_BUNDLE_COLUMNS if c != "data_atualizacao"]
+    assert_same_rows(read_gold_tables(spark, f"{run}/gold"), gold.gold_rebuild(final, T), cols)
