@@ -20,17 +20,12 @@ from tenderlake.operators.flatten import run_time_literal
 from tenderlake.schemas import (
     DEFAULT_DAY,
     GOLD_BAND,
-    GOLD_BUNDLE_COLUMNS,
-    GOLD_BUNDLE_SCHEMA,
     GOLD_MONTH,
     GOLD_SECTOR,
     GOLD_STATE,
     GOLD_STATUS,
 )
 
-PERIOD_COLUMNS = ["periodo_inicio", "periodo_fim"]
-
-
 def gold_input(silver: DataFrame) -> DataFrame:
     """The narrow projection every Gold aggregate reads, with derived dimensions."""
     ano, mes = year_month("ano_compra", "data_publicacao_pncp")

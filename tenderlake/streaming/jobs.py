@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlake.operators import gold
 from tenderlake.plans.gold_tables import read_gold_tables, refresh_gold, write_gold_tables
