@@ -24,6 +24,7 @@ from tenderlake.schemas import (
     GOLD_SECTOR,
     GOLD_STATE,
     GOLD_STATUS,
+    GOLD_TABLES,
 )
 
 def gold_input(silver: DataFrame) -> DataFrame:
@@ -186,7 +187,9 @@ def _grouping_id(dims: list[str]) -> int:
     return sum(1 << (n - 1 - i) for i, d in enumerate(_BUNDLE_DIMS) if d not in dims)
 
 
-def _bundle(gin: DataFrame, period_start, period_end, run_time, per_day: bool) -> DataFrame:
+def _bundle(
+    gin: DataFrame, period_start, period_end, run_time, per_day: bool, tables=tuple(GOLD_DIMENSIONS)
+) -> DataFrame:
     """The five tables in one aggregation over grouping sets: one scan and one shuffle.
 
     Each table is one grouping set; ``grouping_id`` tells the tables apart, so a
@@ -194,6 +197,8 @@ def _bundle(gin: DataFrame, period_start, period_end, run_time, per_day: bool) -
     """
     sets = {}
     for table, dims in GOLD_DIMENSIONS.items():
+        if table not in tables:
+            continue
         full = (["dia"] if per_day and table != GOLD_MONTH else []) + dims
         sets[table] = full
     agg = gin.groupingSets(
@@ -255,13 +260,13 @@ def gold_bundle(
     return _bundle(gold_input(silver), period_start, period_end, run_time, per_day=False)
 
 
-def gold_rebuild(silver: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    """All five Gold tables from a whole Silver table: one period per publication day.
+def gold_rebuild(silver: DataFrame, run_time: dt.datetime | None = None, tables=GOLD_TABLES) -> DataFrame:
+    """The Gold tables (default all five) from a whole Silver table: one period per publication day.
 
     Rows without a readable publication day have no period and count only in the
     monthly series.
     """
-    return _bundle(gold_input(silver), None, None, run_time, per_day=True)
+    return _bundle(gold_input(silver), None, None, run_time, per_day=True, tables=tuple(tables))
 
 
 # Reading order of each Gold table: (column, descending) pairs; ties fall to the later keys.

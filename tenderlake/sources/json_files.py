@@ -12,7 +12,7 @@ from tenderlake.functions.numbers import nan_to_null
 
 # Timestamps keep their microseconds in the text.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-ROWS_PER_FILE = 50_000
+ROWS_PER_FILE = 20_000
 
 
 def _nan_free(df: DataFrame) -> DataFrame:
@@ -24,12 +24,13 @@ def _nan_free(df: DataFrame) -> DataFrame:
 def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write rows as UTF-8 files, each one JSON array of objects; returns the file count.
 
-    Rows are hashed into buckets of about ``rows_per_file`` rows; each bucket is
-    rendered by one task into one file, so no file needs more than one task's memory.
+    Rows are spread over buckets of about ``rows_per_file`` rows by a hash of
+    their position in the scan (not of their content, so many identical rows do
+    not pile into one bucket); each bucket is rendered by one task into one file.
     """
     n_files = max(1, math.ceil(df.count() / rows_per_file))
     lines = _nan_free(df).select(
-        (F.xxhash64(*df.columns) % n_files).alias("bucket"),
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_files)).alias("bucket"),
         F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("obj"),
     )
     arrays = lines.groupBy("bucket").agg(
