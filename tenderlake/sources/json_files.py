@@ -41,13 +41,18 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files each holding one JSON array of records; a file that is not one fails the read."""
-    return (
-        spark.read.schema(schema)
-        .options(**JSON_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", "true")
-        .json(path)
+    """Read files each holding one JSON array of records; a file that is not one fails the read.
+
+    Each file is read whole as UTF-8 text (one task per file, as a multi-line
+    JSON reader would), checked to be an array, and parsed with the declared
+    schema; malformed text fails the read too.
+    """
+    files = (
+        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").option("encoding", "UTF-8").text(path)
+    )
+    is_array = F.ltrim(F.col("value")).startswith("[")
+    checked = F.when(is_array, F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("not a JSON array: "), F.substring(F.col("value"), 1, 80)))
     )
+    records = F.from_json(checked, T.ArrayType(schema), {**JSON_OPTIONS, "mode": "FAILFAST"})
+    return files.select(F.explode(records).alias("r")).select("r.*")

@@ -98,3 +98,15 @@ def test_json_array_round_trip(spark):
         *[F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
     )
     assert_same_rows(got, want)
+
+
+def test_json_array_reader_rejects_other_files(spark):
+    from tenderlake.schemas import RAW_BATCH_SCHEMA
+    from tenderlake.session import new_run_folder
+    from tenderlake.sources.json_files import read_json_arrays
+
+    folder = new_run_folder(spark, "not-arrays")
+    # A made-up file holding one object instead of an array of objects.
+    spark.createDataFrame([('{"arrival_seq": 1}',)], "value string").coalesce(1).write.text(folder)
+    with pytest.raises(Exception):
+        read_json_arrays(spark, folder, RAW_BATCH_SCHEMA).collect()
