@@ -160,32 +160,28 @@ def _winners_per_batch(raw: DataFrame) -> DataFrame:
     return out.withColumn("ramo_mei", classify_sector("objeto_compra"))
 
 
-def _seed_gold(spark: SparkSession, data_dir: str, run: str):
-    silver_path = f"{run}/silver"
-    gold_root = f"{run}/gold"
+def _merge_and_refresh(spark: SparkSession, data_dir: str, label: str, run_time=None, periods=True, monthly=True) -> str:
+    """Seed Silver and the chosen Gold datasets from the stored tables, merge the batch, refresh Gold."""
+    run = new_run_folder(spark, label)
+    silver_path, gold_root = f"{run}/silver", f"{run}/gold"
     store = _silver_store(spark, data_dir)
     seed_silver_table(store, silver_path)
-    write_gold_tables(gold.gold_rebuild(store), gold_root, run)
-    return silver_path, gold_root
-
-
-def _merge_and_refresh(spark: SparkSession, data_dir: str, label: str, run_time=None) -> str:
-    run = new_run_folder(spark, label)
-    silver_path, gold_root = _seed_gold(spark, data_dir, run)
+    tables = (GOLD_PERIOD_TABLES if periods else []) + ([GOLD_MONTH] if monthly else [])
+    write_gold_tables(gold.gold_rebuild(store, tables=tables), gold_root, run, periods, monthly)
     result = merge_into_silver(spark, silver_path, _incoming_silver(spark, data_dir, run_time), run)
-    refresh_gold(spark, gold_root, silver_path, result.change_log, run, run_time)
+    refresh_gold(spark, gold_root, silver_path, result.change_log, run, run_time, periods, monthly)
     return gold_root
 
 
 def gold_period_upsert(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The four period tables after merging the batch, rewritten only for the touched days."""
-    gold_root = _merge_and_refresh(spark, data_dir, "gold-period-upsert", run_time)
+    gold_root = _merge_and_refresh(spark, data_dir, "gold-period-upsert", run_time, monthly=False)
     return read_gold_tables(spark, gold_root, GOLD_PERIOD_TABLES).drop("ano", "mes")
 
 
 def gold_month_upsert(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The monthly series after merging the batch, rewritten only for the touched months."""
-    gold_root = _merge_and_refresh(spark, data_dir, "gold-month-upsert", run_time)
+    gold_root = _merge_and_refresh(spark, data_dir, "gold-month-upsert", run_time, periods=False)
     return read_gold_tables(spark, gold_root, [GOLD_MONTH]).select(
         "uf", "ano", "mes", "total_contratacoes", "valor_total", "orgaos_distintos", "data_atualizacao"
     )
