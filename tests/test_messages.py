@@ -93,3 +93,18 @@ def test_transformed_messages_keep_nulls_and_accents(spark):
 def test_collected_at_is_one_time_per_batch(spark):
     df = raw_reports.collected_at(spark, sf_dir("odd"))
     assert df.select("data_coleta").distinct().count() == 1
+
+
+def test_wrong_kind_fields_are_null_for_that_field_only(spark):
+    # Made-up messages with values of the wrong JSON kind.
+    values = [
+        '{"numeroControlePNCP": "X-1", "objetoCompra": 123, "orgaoEntidade": "agency", "unidadeOrgao": {"ufSigla": 35}}',
+        '{"numeroControlePNCP": 42, "objetoCompra": "Reforma"}',
+        '{"numeroControlePNCP": "X-2", "objetoCompra": {"a": 1}, "unidadeOrgao": {"ufSigla": "SP", "municipioNome": "São Paulo"}}',
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, msg_value string")
+    rows = {r.msg_offset: r for r in msg.classify_messages(df).collect()}
+    assert rows[0].reason is None and rows[0].record.objetoCompra is None
+    assert rows[0].record.orgaoEntidade.cnpj is None and rows[0].record.unidadeOrgao.ufSigla is None
+    assert rows[1].reason == "missing_id"
+    assert rows[2].record.unidadeOrgao.municipioNome == "São Paulo" and rows[2].record.objetoCompra is None
