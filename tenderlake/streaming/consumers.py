@@ -17,17 +17,21 @@ def messages_after(messages: DataFrame, position: int | None) -> DataFrame:
 
 
 def drain(
-    spark: SparkSession, topic_path: str, group_root: str, consume, max_files_per_trigger: int | None = None
+    spark: SparkSession, topic_path: str, group_root: str, consume, max_files_per_trigger: int | None = None,
+    start_after: int | None = None,
 ) -> int:
     """Hand every message the group has not seen to ``consume(df, batch_id)``, then stop.
 
     The group's position lives in its checkpoint under ``group_root`` and moves
     only after ``consume`` returns, so a failed run is replayed by the next one.
-    Returns the number of micro-batches processed (0 when nothing was new).
+    ``start_after`` is a committed offset carried over from elsewhere: messages
+    at or before it are skipped. Returns the number of micro-batches processed
+    (0 when nothing was new).
     """
     batches = []
 
     def body(df: DataFrame, batch_id: int) -> None:
+        df = messages_after(df, start_after)
         if df.isEmpty():
             return
         consume(df, batch_id)
@@ -59,11 +63,16 @@ def copy_to(path: str):
     return consume
 
 
-def incremental_drain(spark: SparkSession, data_dir: str, group: str = "reader") -> DataFrame:
-    """Everything a new consumer group reads from the raw topic on its first run."""
+def incremental_drain(
+    spark: SparkSession, data_dir: str, group: str = "reader", position: int | None = None
+) -> DataFrame:
+    """What a consumer group reads from the raw topic: everything past ``position`` (all when None)."""
     root = new_run_folder(spark, f"drain-{group}")
     out = f"{root}/received"
-    drain(spark, f"{data_dir.rstrip('/')}/notice_messages.parquet", root, copy_to(out))
+    drain(spark, f"{data_dir.rstrip('/')}/notice_messages.parquet", root, copy_to(out), start_after=position)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], RAW_MESSAGE_SCHEMA)
     return spark.read.schema(RAW_MESSAGE_SCHEMA).parquet(out).select(
         "msg_offset", "partition_id", "msg_key", "msg_value", "published_at"
     )

@@ -71,3 +71,13 @@ def test_state_estimate_within_bound(spark):
         a = approx[uf]
         assert a.total_contratacoes == e.total_contratacoes and a.valor_total == e.valor_total
         assert _within(a.orgaos_distintos_aprox, e.orgaos_distintos)
+
+
+def test_drain_from_a_committed_position(spark):
+    d = sf_dir("odd")
+    msgs = read_table(spark, d, "notice_messages")
+    top = msgs.agg(F.max("msg_offset")).first()[0]
+    p = msgs.agg(F.min("msg_offset")).first()[0] + 10
+    got = consumers.incremental_drain(spark, d, "from-p", position=p)
+    assert got.count() == msgs.where(F.col("msg_offset") > p).count()
+    assert consumers.incremental_drain(spark, d, "past-end", position=top).count() == 0
