@@ -15,7 +15,6 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
-from heapq import heapify, heappop, heappush
 from struct import pack
 from unicodedata import category
 
@@ -23,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from tenderlake.sources.tables import read_table
 
@@ -148,47 +148,18 @@ class PieceEncoder(dict):
     """
 
     def __init__(self, ranks: dict[bytes, int], max_pieces: int = 700_000):
-        self.ranks = ranks
+        # The pattern takes any text as one piece: the splitting is done here.
+        self.merge = Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.max_pieces = max_pieces
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.max_pieces:
             self.clear()
-        ids = merge_pairs(piece.encode("utf-8", "replace"), self.ranks)
+        ids = self.merge(piece)
         self[piece] = packed = pack(f"<{len(ids)}I", *ids)
         return packed
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the adjacent pair of lowest rank, the leftmost first, until none is left."""
-    whole = ranks.get(piece)
-    if whole is not None:
-        return [whole]
-    n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    get = ranks.get
-    queue = [(rank, at, at + 2) for at in range(n - 1) if (rank := get(piece[at : at + 2])) is not None]
-    heapify(queue)
-    while queue:
-        _, at, end = heappop(queue)
-        middle = after[at]
-        if middle >= n or middle < 0 or after[middle] != end:
-            continue  # one of the two has been merged since
-        after[at], after[middle] = end, -1
-        if end < n:
-            before[end] = at
-            if (rank := get(piece[at : after[end]])) is not None:
-                heappush(queue, (rank, at, after[end]))
-        left = before[at]
-        if left >= 0 and (rank := get(piece[left:end])) is not None:
-            heappush(queue, (rank, left, end))
-    ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
 def encode_texts(texts: list[str], encoder: PieceEncoder, most: int = 1_000_000) -> Iterator[tuple[bytes, np.ndarray]]:
     """Ids of each text, and the offsets (in characters) at which its pieces start.
 
