@@ -29,7 +29,7 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, BinaryIO]]:
     name = f"{uuid.uuid4().hex}{suffix}"
     files, path = filesystem(folder)
     files.create_dir(path, recursive=True)
-    with files.open_output_stream(f"{path}/{name}") as stream:
+    with files.open_output_stream(f"{path}/{name}", compression=None) as stream:
         yield name, stream
 
 
