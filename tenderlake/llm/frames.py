@@ -56,12 +56,12 @@ def salt_of(*columns: str, salts: int = SALTS) -> Column:
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, totals: dict[str, tuple[str, str]]) -> DataFrame:
     """Add totals of each row's group, even where one group holds much of the table.
 
-    ``totals`` maps a new column to (``"count"``, ``"min"`` or ``"max"``, input column).
+    ``totals`` maps a new column to (``"count"``, ``"sum"``, ``"min"`` or ``"max"``, input column).
     Groups are first combined per salt, then over the salts; the totals return to the rows
     by key and salt, so no task ever receives all rows of one group. Null keys form a group.
     """
-    again = {"count": F.sum, "min": F.min, "max": F.max}
-    once = {"count": lambda c: F.count(F.lit(1)), "min": F.min, "max": F.max}
+    again = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    once = {"count": lambda c: F.count(F.lit(1)), "sum": F.sum, "min": F.min, "max": F.max}
     salted = rows.withColumn("_salt", salt_of(spread_by))
     parts = salted.groupBy(key, "_salt").agg(*[once[how](column).alias(name) for name, (how, column) in totals.items()])
     whole = parts.groupBy(F.col(key).alias("_key")).agg(
