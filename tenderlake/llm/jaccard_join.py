@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.components import connected_components
@@ -21,7 +21,7 @@ from tenderlake.llm.frames import keep_documents, stage, utf8_values, with_group
 from tenderlake.sources.tables import read_table
 
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-SLOTS = 1 << 20
+SLOTS = 1 << 19
 PARTS = 32
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,7 +56,7 @@ def _count_slots(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
                 grams = np.concatenate([shingles(text, width, hashes) for text in utf8_values(part.column(0))])
-                counts += np.bincount((grams >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
+                counts += np.bincount((grams >> np.uint64(45)).astype(np.int64), minlength=SLOTS)
         yield pa.RecordBatch.from_pydict({"counts": [zlib.compress(counts.tobytes(), 1)]})
 
     return run
@@ -65,7 +65,7 @@ def _count_slots(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How many documents hold n-grams of each hash slot, over the whole table.
 
-    The slots are fixed in number (8 MB), whatever the table, and tasks' counts are summed in a tree.
+    The slots are fixed in number (4 MB), whatever the table, and tasks' counts are summed in a tree.
     N-grams that share a slot with frequent ones only lose their place in the order, no match.
     """
     packed = texts.mapInArrow(_count_slots(width), "counts binary").rdd.map(lambda row: row.counts)
@@ -88,7 +88,7 @@ def _profile(width: int, percent: int, frequencies: np.ndarray) -> Callable[[Ite
                 prints.append(blake2b(grams.tobytes(), digest_size=16).digest() if n else None)
                 parts.append(np.bincount((grams & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS).astype("<i4").tobytes())
                 first = n + 1 - -(-percent * n // 100) if n else 0
-                order = np.lexsort((grams, frequencies[(grams >> np.uint64(44)).astype(np.int64)]))[:first]
+                order = np.lexsort((grams, frequencies[(grams >> np.uint64(45)).astype(np.int64)]))[:first]
                 prefixes.append(grams[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(parts, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
@@ -157,16 +157,23 @@ def possible_pairs(entries: DataFrame, profiles: DataFrame, percent: int) -> Dat
     return bounded.join(pairs, ["a", "b"]).filter("most >= needed").select("a", "b")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def ascending(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the smaller id as ``a``."""
+    swapped = {"a": "b", "n_a": "n_b", "place_a": "place_b"}
+    swapped |= {y: x for x, y in swapped.items()}
+    return pairs.select(*[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in swapped.items()])
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 3) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
     Documents link when their sets of ``width``-word n-grams have a Jaccard similarity of at least
     ``percent`` hundredths. Words are runs without ASCII white space, A-Z lower-cased. Null
     and empty texts have no n-grams and link with nothing. Ids should be unique and not null.
 
-    Documents with equal sets are joined by fingerprint and go on as one. Each rare prefix n-gram first
-    proposes links to one of its documents only, which joins large groups of near copies without
-    listing their pairs; then all pairs that are still in different groups are tried.
+    Documents with equal sets are joined by fingerprint and go on as one. In ``star_rounds`` rounds, each
+    rare prefix n-gram proposes links to one of its documents only, which joins large groups of near copies
+    without listing their pairs; then all pairs that are still in different groups are tried.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequencies = gram_frequencies(texts.select("text"), width)
@@ -177,32 +184,44 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     only = profiles.join(same.filter("doc_id = first").select("doc_id"), "doc_id")
     places = only.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    hub = F.struct(F.col("doc_id"), "n_shingles", "place")
-    hubs = places.groupBy("gram").agg(F.min(hub).alias("hub"), F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    shared = stage(places.join(hubs.drop("holders"), "gram"), "shared-grams")
-    stars = shared.filter("doc_id <> hub.doc_id").select(
-        F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("hub.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"),
-        F.col("hub.place").alias("place_a"), F.col("place").alias("place_b"),
-    )
-    tried = verified_links(possible_pairs(stars, only, percent), texts, width, percent)
-    groups = connected_components(tried.filter("linked"))
+    held_twice = places.groupBy("gram").count().filter("count > 1").select("gram")
+    # N-grams of a prefix that no other document has count against every pair of it.
+    prefix = F.col("n_shingles") + 1 - F.ceil(percent * F.col("n_shingles") / 100)
+    lone = prefix - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    held = stage(places.join(held_twice, "gram").withColumn("lone", lone).withColumn("party", F.col("doc_id")), "shared-grams")
+    tried = None
+    for seed in range(star_rounds):
+        # Another document of each n-gram is the centre each time; the first time, it is the smallest id.
+        order = F.xxhash64("gram", "doc_id", F.lit(seed)) if seed else F.col("doc_id")
+        centres = held.groupBy("gram").agg(
+            F.min(F.struct(order.alias("order"), "doc_id", "n_shingles", "lone", "party")).alias("centre"), (F.min("party") < F.max("party")).alias("mixed")
+        )
+        stars = held.join(centres.filter("mixed"), "gram").filter("party <> centre.party").select(
+            F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"),
+            # A star shows only some of a pair's shared n-grams: the first may stand right behind the lone ones.
+            F.col("centre.lone").alias("place_a"), F.col("lone").alias("place_b"),
+        )
+        candidates = possible_pairs(ascending(stars), only, percent)
+        if tried is not None:
+            candidates = candidates.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = verified_links(candidates, texts, width, percent)
+        tried = found if tried is None else tried.union(found)
+        groups = connected_components(tried.filter("linked"))
+        held = stage(
+            held.drop("party").join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("party", F.coalesce("component", "doc_id")).drop("node", "component"),
+            "grams-by-group",
+        )
     # Pairs across groups: groups that share an n-gram meet first, so a large group never meets itself.
-    held = stage(
-        shared.drop("hub").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "gram", "doc_id", "n_shingles", "place", F.coalesce("component", "doc_id").alias("party")
-        ),
-        "grams-by-group",
-    )
-    parties = held.select("gram", "party").distinct()
-    meetings = parties.join(parties.withColumnRenamed("party", "other"), "gram").filter("party < other")
+    parties = held.groupBy("gram", "party").agg(F.min("n_shingles").alias("n"), F.max(F.col("n_shingles") - F.col("lone")).alias("most"))
+    others = parties.withColumnsRenamed({"party": "other", "n": "n_other", "most": "most_other"})
+    meetings = parties.join(others, "gram").filter(
+        (F.col("party") < F.col("other")) & (F.least("most", "most_other") >= F.ceil(percent * (F.col("n") + F.col("n_other")) / (100 + percent)))
+    ).select("gram", "party", "other")
     across = (
         meetings.join(held.select("gram", "party", *[F.col(c).alias(n) for c, n in (("doc_id", "a"), ("n_shingles", "n_a"), ("place", "place_a"))]), ["gram", "party"])
         .join(held.select("gram", F.col("party").alias("other"), *[F.col(c).alias(n) for c, n in (("doc_id", "b"), ("n_shingles", "n_b"), ("place", "place_b"))]), ["gram", "other"])
     )
-    ordered = across.select(
-        *[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("n_a", "n_b"), ("n_b", "n_a"), ("place_a", "place_b"), ("place_b", "place_a"))]
-    )
-    rest = possible_pairs(ordered, only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    rest = possible_pairs(ascending(across), only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
     found = verified_links(rest, texts, width, percent).filter("linked").select("a", "b")
     links = found.union(groups.select("component", "node")).union(same.filter("doc_id <> first").select("first", "doc_id"))
     final = connected_components(links)
