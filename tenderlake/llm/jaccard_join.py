@@ -164,7 +164,7 @@ def ascending(pairs: DataFrame) -> DataFrame:
     return pairs.select(*[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in swapped.items()])
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 3) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
     Documents link when their sets of ``width``-word n-grams have a Jaccard similarity of at least
