@@ -60,11 +60,15 @@ def fields_to_json_object(fields: Column) -> Column:
 
 
 def json_object_or_null(text: Column | str, schema: T.StructType, corrupt_field: str = "_corrupt") -> Column:
-    """Parse JSON text with a declared schema; null unless the text is a JSON object.
+    """Parse JSON text with a declared schema; null unless the text is exactly one JSON object.
 
-    ``schema`` must end with a string field named ``corrupt_field``: Spark fills it
-    with the raw text of malformed input (truncated text, arrays, ``null``).
+    Spark's parser stops after the first value, so text behind it would pass. As the one
+    element of an array, the object must be followed by the closing bracket. ``schema`` must end with a
+    string field named ``corrupt_field``, which Spark fills with malformed input.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(c, schema, {"columnNameOfCorruptRecord": corrupt_field, "mode": "PERMISSIVE"})
-    return F.when(parsed.isNotNull() & parsed[corrupt_field].isNull(), parsed)
+    options = {"columnNameOfCorruptRecord": corrupt_field, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), options)
+    only = F.get(parsed, F.lit(0))
+    closed = F.regexp_like(c, F.lit(r"\}\s*$"))
+    return F.when((F.size(parsed) == 1) & only.isNotNull() & only[corrupt_field].isNull() & closed, only)

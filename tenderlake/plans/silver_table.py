@@ -24,6 +24,7 @@ from tenderlake.sources.store import (
     read_partitioned,
     replace_partitions,
     stage,
+    stage_once,
     write_table,
 )
 
@@ -77,13 +78,15 @@ def merge_into_silver(
     incoming: DataFrame,
     work_root: str,
     version: str | None = None,
+    log_path: str | None = None,
 ) -> MergeResult:
     """Replace or add the incoming notices (one row per id) in the stored table.
 
     With ``version``, an incoming row is applied only when its version is not
     older than the stored row's, so replays and out-of-order batches converge.
     The change log (ids, kinds, old and new group keys) is staged before the
-    table changes, so Gold can be refreshed from it even after a restart.
+    table changes. With ``log_path``, a replayed merge reuses the log of its first attempt: by then the
+    table may hold the new rows, and would show no change.
     """
     inc_cols = SILVER_COLUMNS + ([version] if version else [])
     inc, inc_path = stage(incoming.select(*inc_cols), work_root, "incoming")
@@ -98,7 +101,8 @@ def merge_into_silver(
             .select(SILVER_KEY)
         )
         inc = inc.join(stale, SILVER_KEY, "left_anti")
-    log, log_path = stage(silver_change_log(received_old, inc), work_root, "changes")
+    changes = silver_change_log(received_old, inc)
+    log = stage_once(changes, log_path) if log_path else stage(changes, work_root, "changes")[0]
     counts = change_counts(log).first()
     old_months = received_old.select(F.col(MONTH_PARTITION))
     new_rows = _stored(inc, version)
@@ -115,7 +119,7 @@ def merge_columns_into_silver(spark: SparkSession, path: str, incoming: DataFram
     """Column-wise keyed merge: incoming (key + supplied columns, one row per key) into the table.
 
     A key in both takes every supplied column (nulls included) and keeps its
-    other columns; a new key gets nulls in them. Keys compare null-safe, so a
+    other columns and its version; a new key gets nulls in them. Keys compare null-safe, so a
     null key matches the stored null key. Only the touched months are rewritten.
     Returns the touched months.
     """
@@ -125,13 +129,16 @@ def merge_columns_into_silver(spark: SparkSession, path: str, incoming: DataFram
     same_key = current[SILVER_KEY].eqNullSafe(ids[SILVER_KEY])
     received_old = current.join(ids, same_key, "left_semi")
     merged = keyed_merge(received_old.select(*SILVER_COLUMNS), inc, [SILVER_KEY])
-    new_rows, _ = stage(_stored(merged), work_root, "merged-rows")
+    versions = received_old.select(F.col(SILVER_KEY).alias("_key"), VERSION)
+    merged = merged.join(versions, merged[SILVER_KEY].eqNullSafe(versions["_key"]), "left")
+    new_rows, rows_path = stage(_stored(merged, VERSION), work_root, "merged-rows")
     touched = received_old.select(MONTH_PARTITION).unionByName(new_rows.select(MONTH_PARTITION)).distinct()
     months = [r[0] for r in touched.collect()]
     scope = current.where(_month_in(months))
     rows = scope.join(ids, scope[SILVER_KEY].eqNullSafe(ids[SILVER_KEY]), "left_anti").unionByName(new_rows)
     replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)
     discard_staged(spark, inc_path)
+    discard_staged(spark, rows_path)
     return months
 
 

@@ -52,8 +52,22 @@ PAGE_LOG_SCHEMA = StructType(
     ]
 )
 
-# Retried answers: timeouts (no status), throttling and server errors.
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+
+def passing_failure(status: int | None) -> bool:
+    """Whether an answer is worth another attempt: timeouts (no status), throttling and server errors."""
+    return status is None or status == 429 or status >= 500
+
+
+def good_answer(status: int | None, body: str | None) -> bool:
+    """Whether an answer is a page: nothing found (204), or a JSON object that is not cut off."""
+    if status == 204:
+        return True
+    try:
+        return status == 200 and isinstance(json.loads(body or "null"), dict)
+    except ValueError:
+        return False
+
+
 # Back-off before the second and third attempts, in seconds.
 BACKOFF_SECONDS = (10.0, 20.0)
 
@@ -132,12 +146,11 @@ class NoticeSearchReader(DataSourceReader):
                  int(self.opt.get("codigo_modalidade", "8")), self.opt.get("uf"), page,
                  int(self.opt.get("tamanho_pagina", "50")), attempt, status, now, body)
             )
-            if status is not None and status not in RETRY_STATUSES:
+            if not passing_failure(status):
                 break
             if attempt < self.max_attempts:
                 time.sleep(self.backoff[min(attempt - 1, len(self.backoff) - 1)])
-        last_status = rows[-1][9]
-        if (last_status is None or last_status in RETRY_STATUSES) and not self.skip_bad_pages:
+        if not good_answer(rows[-1][9], rows[-1][11]) and not self.skip_bad_pages:
             raise PageFailed(f"page {page} of scan {self.scan_id} failed after {len(rows)} attempts")
         return rows
 

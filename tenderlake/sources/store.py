@@ -40,7 +40,9 @@ def cluster_for_write(df: DataFrame, partition_cols: list[str], small: bool = Fa
 
 def write_table(df: DataFrame, path: str, partition_cols: list[str], small: bool = False) -> None:
     """Write a whole table, replacing whatever the folder held."""
-    cluster_for_write(df, partition_cols, small).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    cluster_for_write(df, partition_cols, small).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,6 +70,18 @@ def stage(df: DataFrame, work_root: str, label: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """Materialise ``df`` at ``path``, or read what a complete earlier attempt left there.
+
+    For results that a replay could not compute again, because the job has since changed its inputs.
+    """
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,

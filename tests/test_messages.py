@@ -108,3 +108,18 @@ def test_wrong_kind_fields_are_null_for_that_field_only(spark):
     assert rows[0].record.orgaoEntidade.cnpj is None and rows[0].record.unidadeOrgao.ufSigla is None
     assert rows[1].reason == "missing_id"
     assert rows[2].record.unidadeOrgao.municipioNome == "São Paulo" and rows[2].record.objetoCompra is None
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    """Malformed texts invented for the test."""
+    from tenderlake.operators.bronze import valid_documents
+    from tenderlake.sources.messages import classify_messages
+
+    good = ['{"numeroControlePNCP":"A"}', ' {"numeroControlePNCP":"A", "valorTotalEstimado": NaN} \n']
+    bad = ['{"numeroControlePNCP":"A"} trailing', '{"numeroControlePNCP":"A"}{"a":1}', "{'numeroControlePNCP':'A'}",
+           '{"numeroControlePNCP":"A"}]', '{"numeroControlePNCP":"A"},{"a":1}', '{"numeroControlePNCP":"A"', "[]", "null", ""]
+    numeric = '{"numeroControlePNCP": 5, "x": {"numeroControlePNCP": "A"}}'
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([*good, *bad, numeric])], "msg_offset long, msg_value string")
+    reasons = [r.reason for r in classify_messages(rows).orderBy("msg_offset").collect()]
+    assert reasons == [None] * 2 + ["invalid_json"] * len(bad) + ["missing_id"]
+    assert {r.order for r in valid_documents(rows, "msg_value", "msg_offset").collect()} == {0, 1}

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from helpers import assert_same_rows
 from tenderlake.operators import gold
+from tenderlake.plans.gold_tables import read_gold_tables, write_gold_tables
 from tenderlake.plans.silver_table import read_silver_table, seed_silver_table
 from tenderlake.schemas import GOLD_TABLES, SILVER_COLUMNS
 from tenderlake.session import new_run_folder
 from tenderlake.sources.tables import read_table
 from tenderlake.streaming import silver_stream
+from tenderlake.streaming.gold_stream import GoldStreamPaths, run_gold_stream
 from tenderlake.streaming.silver_stream import SilverStreamPaths, run_silver_stream
 
 T = dt.datetime(2026, 10, 19, 7, 0, tzinfo=dt.timezone.utc)
@@ -57,3 +59,27 @@ def test_gold_counts_add_up(spark):
     per_table = {r["table"]: r["n"] for r in bundle.groupBy("table").agg(F.sum("total_contratacoes").alias("n")).collect()}
     assert set(per_table) == set(GOLD_TABLES)
     assert all(v == n for v in per_table.values())
+
+
+def test_gold_is_right_after_a_failed_publish(spark, monkeypatch):
+    d = sf_dir("odd")
+    root = new_run_folder(spark, "unpublished")
+    seed = read_table(spark, d, "silver_store")
+    seed_silver_table(seed, f"{root}/silver")
+    gold_paths = GoldStreamPaths.under(root)
+    write_gold_tables(gold.gold_rebuild(seed), gold_paths.gold, f"{root}/seed")
+    paths = SilverStreamPaths.under(root)
+
+    def broken_publish(*args):
+        raise RuntimeError("topic unavailable (simulated for the test)")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(silver_stream, "publish", broken_publish)
+        with pytest.raises(Exception):
+            run_silver_stream(spark, f"{d}/notice_messages.parquet", paths, T)
+    replay = run_silver_stream(spark, f"{d}/notice_messages.parquet", paths, T)
+    assert replay.history[0][1] > 0  # the inserts of the first attempt, not "unchanged"
+    run_gold_stream(spark, paths.transformed_topic, gold_paths, T)
+    rebuilt = gold.gold_rebuild(read_silver_table(spark, paths.silver))
+    same = [c for c in rebuilt.columns if "atualiza" not in c]
+    assert_same_rows(read_gold_tables(spark, gold_paths.gold), rebuilt, same)
