@@ -216,10 +216,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
     others = parties.withColumnsRenamed({"party": "other", "n": "n_other", "most": "most_other"})
     meetings = parties.join(others, "gram").filter(
         (F.col("party") < F.col("other")) & (F.least("most", "most_other") >= F.ceil(percent * (F.col("n") + F.col("n_other")) / (100 + percent)))
-    ).select("gram", "party", "other")
+    ).select("gram", "party", "other", "n_other", "most_other")
     across = (
-        meetings.join(held.select("gram", "party", *[F.col(c).alias(n) for c, n in (("doc_id", "a"), ("n_shingles", "n_a"), ("place", "place_a"))]), ["gram", "party"])
-        .join(held.select("gram", F.col("party").alias("other"), *[F.col(c).alias(n) for c, n in (("doc_id", "b"), ("n_shingles", "n_b"), ("place", "place_b"))]), ["gram", "other"])
+        meetings.join(held.select("gram", "party", *[F.col(c).alias(n) for c, n in (("doc_id", "a"), ("n_shingles", "n_a"), ("place", "place_a"), ("lone", "lone_a"))]), ["gram", "party"])
+        .filter(F.least(F.col("n_a") - F.col("lone_a"), "most_other") >= F.ceil(percent * (F.col("n_a") + F.col("n_other")) / (100 + percent)))
+        .join(held.select("gram", F.col("party").alias("other"), *[F.col(c).alias(n) for c, n in (("doc_id", "b"), ("n_shingles", "n_b"), ("place", "place_b"), ("lone", "lone_b"))]), ["gram", "other"])
+        .filter(F.least(F.col("n_a") - F.col("lone_a"), F.col("n_b") - F.col("lone_b")) >= F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)))
     )
     rest = possible_pairs(ascending(across), only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
     found = verified_links(rest, texts, width, percent).filter("linked").select("a", "b")
