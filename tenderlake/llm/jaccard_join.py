@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.components import connected_components
@@ -23,6 +23,7 @@ from tenderlake.sources.tables import read_table
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SLOTS = 1 << 19
 PARTS = 32
+BIT_WORDS = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,14 +74,25 @@ def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return packed.treeAggregate(np.zeros(SLOTS, np.int64), add, np.add, 3)
 
 
-PROFILE = "doc_id long, n_shingles long, fingerprint binary, parts binary, prefix array<long>"
+BITS = [f"bits{i}" for i in range(BIT_WORDS)]
+PROFILE = "doc_id long, n_shingles long, fingerprint binary, parts binary, prefix array<long>, " + ", ".join(f"{name} long" for name in BITS)
+
+
+def parity_bits(grams: np.ndarray) -> np.ndarray:
+    """A bitmap of a set in ``BIT_WORDS`` longs: whether an odd number of its n-grams hash to each bit.
+
+    The bitmaps of two sets differ in no more bits than the sets in n-grams.
+    """
+    size = 64 * BIT_WORDS
+    odd = np.bincount(((grams >> np.uint64(8)) % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _profile(width: int, percent: int, frequencies: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, prints, parts, prefixes = [], [], [], []
+            sizes, prints, parts, prefixes, bits = [], [], [], [], []
             for text in utf8_values(batch.column(1)):
                 grams = shingles(text, width, hashes)
                 n = len(grams)
@@ -90,8 +102,10 @@ def _profile(width: int, percent: int, frequencies: np.ndarray) -> Callable[[Ite
                 first = n + 1 - -(-percent * n // 100) if n else 0
                 order = np.lexsort((grams, frequencies[(grams >> np.uint64(45)).astype(np.int64)]))[:first]
                 prefixes.append(grams[order].view(np.int64))
+                bits.append(parity_bits(grams))
+            words = np.array(bits, np.int64).reshape(-1, BIT_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(parts, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(parts, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), *map(pa.array, words.T.copy())],
                 names=[column.split()[0] for column in PROFILE.split(", ")],
             )
 
@@ -157,6 +171,17 @@ def possible_pairs(entries: DataFrame, profiles: DataFrame, percent: int) -> Dat
     return bounded.join(pairs, ["a", "b"]).filter("most >= needed").select("a", "b")
 
 
+def few_differences(a: tuple[str, str, str], b: tuple[str, str, str], percent: int) -> Column:
+    """Whether the bitmaps of two groups leave room for a similar pair.
+
+    A group is named by the prefixes of its columns of bits that all members have and that any has, and
+    by the column with its largest set size. For a document, the first two are the same.
+    """
+    (all_a, any_a, n_a), (all_b, any_b, n_b) = a, b
+    least = " + ".join(f"bit_count(({all_a}{i} & ~{any_b}{i}) | ({all_b}{i} & ~{any_a}{i}))" for i in range(BIT_WORDS))
+    return F.expr(f"({least}) * {100 + percent} <= {100 - percent} * ({n_a} + {n_b})")
+
+
 def ascending(pairs: DataFrame) -> DataFrame:
     """``pairs`` with the smaller id as ``a``."""
     swapped = {"a": "b", "n_a": "n_b", "place_a": "place_b"}
@@ -183,7 +208,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
         .select("doc_id", "first"), "equal-sets"
     )
     only = profiles.join(same.filter("doc_id = first").select("doc_id"), "doc_id")
-    places = only.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+    places = only.select("doc_id", "n_shingles", *BITS, F.posexplode("prefix").alias("place", "gram"))
     held_twice = places.groupBy("gram").count().filter("count > 1").select("gram")
     # N-grams of a prefix that no other document has count against every pair of it.
     prefix = F.col("n_shingles") + 1 - F.ceil(percent * F.col("n_shingles") / 100)
@@ -212,16 +237,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
             "grams-by-group",
         )
     # Pairs across groups: groups that share an n-gram meet first, so a large group never meets itself.
-    parties = held.groupBy("gram", "party").agg(F.min("n_shingles").alias("n"), F.max(F.col("n_shingles") - F.col("lone")).alias("most"))
-    others = parties.withColumnsRenamed({"party": "other", "n": "n_other", "most": "most_other"})
+    # The bitmaps are compared within the joins, which drops most documents that are only somewhat alike.
+    parties = held.groupBy("gram", "party").agg(
+        F.min("n_shingles").alias("n"), F.max("n_shingles").alias("largest"), F.max(F.col("n_shingles") - F.col("lone")).alias("most"),
+        *[F.bit_and(name).alias(f"all_{name}") for name in BITS], *[F.bit_or(name).alias(f"any_{name}") for name in BITS],
+    )
+    others = parties.select("gram", *[F.col(name).alias(f"other_{name}") for name in parties.columns if name != "gram"])
+    group, other = ("all_bits", "any_bits", "largest"), ("other_all_bits", "other_any_bits", "other_largest")
+    needed = lambda n, m: F.ceil(percent * (F.col(n) + F.col(m)) / (100 + percent))
     meetings = parties.join(others, "gram").filter(
-        (F.col("party") < F.col("other")) & (F.least("most", "most_other") >= F.ceil(percent * (F.col("n") + F.col("n_other")) / (100 + percent)))
-    ).select("gram", "party", "other", "n_other", "most_other")
+        (F.col("party") < F.col("other_party")) & (F.least("most", "other_most") >= needed("n", "other_n")) & few_differences(group, other, percent)
+    ).select("gram", "party", *[name for name in others.columns if name != "gram"])
+
+    def members(side: str, party: str) -> DataFrame:
+        names = {"doc_id": side, "n_shingles": f"n_{side}", "place": f"place_{side}", "lone": f"lone_{side}"} | {name: f"{side}_{name}" for name in BITS}
+        return held.select("gram", F.col("party").alias(party), *[F.col(name).alias(new) for name, new in names.items()])
+
+    a, b = ("a_bits", "a_bits", "n_a"), ("b_bits", "b_bits", "n_b")
     across = (
-        meetings.join(held.select("gram", "party", *[F.col(c).alias(n) for c, n in (("doc_id", "a"), ("n_shingles", "n_a"), ("place", "place_a"), ("lone", "lone_a"))]), ["gram", "party"])
-        .filter(F.least(F.col("n_a") - F.col("lone_a"), "most_other") >= F.ceil(percent * (F.col("n_a") + F.col("n_other")) / (100 + percent)))
-        .join(held.select("gram", F.col("party").alias("other"), *[F.col(c).alias(n) for c, n in (("doc_id", "b"), ("n_shingles", "n_b"), ("place", "place_b"), ("lone", "lone_b"))]), ["gram", "other"])
-        .filter(F.least(F.col("n_a") - F.col("lone_a"), F.col("n_b") - F.col("lone_b")) >= F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)))
+        meetings.join(members("a", "party"), ["gram", "party"])
+        .filter((F.least(F.col("n_a") - F.col("lone_a"), "other_most") >= needed("n_a", "other_n")) & few_differences(a, other, percent))
+        .join(members("b", "other_party"), ["gram", "other_party"])
+        .filter((F.least(F.col("n_a") - F.col("lone_a"), F.col("n_b") - F.col("lone_b")) >= needed("n_a", "n_b")) & few_differences(a, b, percent))
     )
     rest = possible_pairs(ascending(across), only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
     found = verified_links(rest, texts, width, percent).filter("linked").select("a", "b")

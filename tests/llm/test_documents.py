@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import random
 import re
 from collections import defaultdict
 from hashlib import sha256
@@ -88,6 +89,18 @@ def test_similar_groups(spark, width, percent):
     assert {tuple(r) for r in similar_groups(table(spark, texts), width, percent).collect()} == reference_groups(texts, width, percent)
 
 
+def test_variants_of_one_template(spark):
+    """Variants differ from the template in zero to nine words; only some pairs are similar enough."""
+    rng = random.Random(5)
+    texts = []
+    for k in range(90):
+        words = WORDS[:150]
+        for place in rng.sample(range(150), k % 10):
+            words[place] = rng.choice(["left", "right"])
+        texts.append(" ".join(words))
+    assert {tuple(r) for r in similar_groups(table(spark, texts), 4, 85).collect()} == reference_groups(texts, 4, 85)
+
+
 def reference_passages(texts, length, keep_first):
     data = [(t or "").encode() for t in texts]
     places = defaultdict(list)
