@@ -32,6 +32,7 @@ REPORTS = {
         "bronze_reports": ["payload_field_profile", "layer_reconcile", "silver_from_bronze"],
         "merge_jobs": ["upsert_counts", "silver_changes", "batch_load_report"],
         "run_reports": ["collection_window"],
+        "agency_reports": ["agency_share_by_state", "split_purchases"],
     }.items()
     for name in names
 }
