@@ -16,6 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tenderlake.schemas import DEFAULT_MODALITY
 from tenderlake.session import apply_recommended_conf
 
 # Report name → "module:function" of a job taking (spark, data_dir).
@@ -49,13 +50,16 @@ def main(argv: list[str] | None = None) -> None:
     day = sub.add_parser("run-day", help="raw collection, Silver merge and Gold refresh for one day")
     day.add_argument("--data", required=True)
     day.add_argument("--root", required=True)
-    day.add_argument("--day", required=True)
+    day.add_argument("--day", help="yyyyMMdd; today (UTC) when absent")
     back = sub.add_parser("backfill", help="the daily run over a range of days, resuming after the last completed day")
     back.add_argument("--data", required=True)
     back.add_argument("--root", required=True)
     back.add_argument("--first", required=True)
     back.add_argument("--last", required=True)
     back.add_argument("--days-per-run", type=int, default=92)
+    for run in (day, back):
+        run.add_argument("--modality", type=int, default=DEFAULT_MODALITY, help="procurement method")
+        run.add_argument("--state", help="one state; all states when absent")
     rep = sub.add_parser("report", help="write one report as Parquet")
     rep.add_argument("--data", required=True)
     rep.add_argument("--name", required=True, choices=sorted(REPORTS))
@@ -70,12 +74,16 @@ def main(argv: list[str] | None = None) -> None:
         module, func = REPORTS[args.name].split(":")
         getattr(importlib.import_module(module), func)(spark, args.data).write.mode("overwrite").parquet(args.out)
         return
+    # An impossible day stops the run before it makes any table.
+    run_day = medallion.resolve_day(args.day) if args.command == "run-day" else None
     paths = medallion.PipelinePaths(args.root)
     if not _root_exists(spark, paths.silver_stream.silver):
         medallion.seed(spark, args.data, paths)
     pages = read_table(spark, args.data, "api_pages")
     if args.command == "run-day":
-        report = medallion.run_days(spark, pages, paths, [args.day])
+        report = medallion.run_days(spark, pages, paths, [run_day], modality=args.modality, state=args.state)
     else:
-        report = medallion.backfill(spark, pages, paths, args.first, args.last, days_per_run=args.days_per_run)
+        report = medallion.backfill(
+            spark, pages, paths, args.first, args.last, days_per_run=args.days_per_run, modality=args.modality, state=args.state
+        )
     print(report)

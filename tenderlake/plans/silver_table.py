@@ -19,8 +19,8 @@ from tenderlake.functions.dates import publication_date
 from tenderlake.operators.merge import change_counts, keyed_merge, silver_change_log
 from tenderlake.schemas import SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from tenderlake.sources.store import (
-    broadcast_if_small,
     discard_staged,
+    partitions_holding,
     read_partitioned,
     replace_partitions,
     stage,
@@ -34,8 +34,6 @@ STORED_SCHEMA = T.StructType(
     SILVER_SCHEMA.fields
     + [T.StructField(VERSION, T.LongType()), T.StructField(MONTH_PARTITION, T.StringType())]
 )
-# Received ids are broadcast to the whole-table key scan up to this many rows.
-BROADCAST_KEYS_MAX_ROWS = 5_000_000
 
 
 def month_of(publication_text) -> "F.Column":
@@ -91,8 +89,8 @@ def merge_into_silver(
     inc_cols = SILVER_COLUMNS + ([version] if version else [])
     inc, inc_path = stage(incoming.select(*inc_cols), work_root, "incoming")
     current = read_silver_table(spark, path, with_bookkeeping=True)
-    ids = broadcast_if_small(inc.select(SILVER_KEY), BROADCAST_KEYS_MAX_ROWS)
-    received_old = current.join(ids, SILVER_KEY, "left_semi")
+    old_months = partitions_holding(current, inc, SILVER_KEY, MONTH_PARTITION)
+    received_old = current.where(_month_in(old_months)).join(inc.select(SILVER_KEY), SILVER_KEY, "left_semi")
     if version:
         stale = (
             inc.alias("n")
@@ -104,10 +102,8 @@ def merge_into_silver(
     changes = silver_change_log(received_old, inc)
     log = stage_once(changes, log_path) if log_path else stage(changes, work_root, "changes")[0]
     counts = change_counts(log).first()
-    old_months = received_old.select(F.col(MONTH_PARTITION))
     new_rows = _stored(inc, version)
-    touched = old_months.unionByName(new_rows.select(MONTH_PARTITION)).distinct()
-    months = [r[0] for r in touched.collect()]
+    months = list({*old_months, *(r[0] for r in new_rows.select(MONTH_PARTITION).distinct().collect())})
     scope = current.where(_month_in(months))
     rows = scope.join(inc.select(SILVER_KEY), SILVER_KEY, "left_anti").unionByName(new_rows)
     replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)
@@ -125,15 +121,15 @@ def merge_columns_into_silver(spark: SparkSession, path: str, incoming: DataFram
     """
     inc, inc_path = stage(incoming, work_root, "incoming")
     current = read_silver_table(spark, path, with_bookkeeping=True)
-    ids = broadcast_if_small(inc.select(SILVER_KEY), BROADCAST_KEYS_MAX_ROWS)
-    same_key = current[SILVER_KEY].eqNullSafe(ids[SILVER_KEY])
-    received_old = current.join(ids, same_key, "left_semi")
+    ids = inc.select(SILVER_KEY)
+    old_months = partitions_holding(current, inc, SILVER_KEY, MONTH_PARTITION)
+    held = current.where(_month_in(old_months))
+    received_old = held.join(ids, held[SILVER_KEY].eqNullSafe(ids[SILVER_KEY]), "left_semi")
     merged = keyed_merge(received_old.select(*SILVER_COLUMNS), inc, [SILVER_KEY])
     versions = received_old.select(F.col(SILVER_KEY).alias("_key"), VERSION)
     merged = merged.join(versions, merged[SILVER_KEY].eqNullSafe(versions["_key"]), "left")
     new_rows, rows_path = stage(_stored(merged, VERSION), work_root, "merged-rows")
-    touched = received_old.select(MONTH_PARTITION).unionByName(new_rows.select(MONTH_PARTITION)).distinct()
-    months = [r[0] for r in touched.collect()]
+    months = list({*old_months, *(r[0] for r in new_rows.select(MONTH_PARTITION).distinct().collect())})
     scope = current.where(_month_in(months))
     rows = scope.join(ids, scope[SILVER_KEY].eqNullSafe(ids[SILVER_KEY]), "left_anti").unionByName(new_rows)
     replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)

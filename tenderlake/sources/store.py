@@ -135,10 +135,11 @@ def discard_staged(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def partitions_holding(table: DataFrame, keys: DataFrame, key: str, partition_col: str) -> list:
+    """The values of ``partition_col`` under which ``table`` holds any of ``keys`` (null matches null).
 
-    The count is exact (callers pass staged, cheap-to-count frames), so the
-    broadcast side has a proven size; beyond the bound Spark shuffles as usual.
+    Reads only these two columns of the whole table; wide rows can then be read from the partitions found.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    wanted = keys.select(F.col(key).alias("_wanted"))
+    found = table.select(key, partition_col).join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    return [r[0] for r in found.select(partition_col).distinct().collect()]

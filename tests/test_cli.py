@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tenderlake.cli import main
+from tenderlake.plans.medallion import resolve_day
 from tenderlake.plans.silver_table import read_silver_table
 from tenderlake.session import new_run_folder
 
@@ -21,3 +23,11 @@ def test_run_day_seeds_then_merges(spark):
     assert read_silver_table(spark, f"{root}/silver").count() >= spark.read.parquet(
         f"{sf_dir('sf0.01')}/silver_store.parquet"
     ).count()
+
+
+def test_run_day_is_a_real_date_or_today():
+    assert resolve_day("20260228") == "20260228"
+    assert len(resolve_day()) == 8
+    for bad in ("20260231", "2026115", "20190101", "", "today"):
+        with pytest.raises(ValueError):
+            resolve_day(bad)

@@ -10,6 +10,7 @@ from tenderlake.operators.merge import replace_rows
 from tenderlake.operators.silver import silver_transform
 from tenderlake.plans import merge_jobs
 from tenderlake.schemas import GOLD_BUNDLE_COLUMNS, GOLD_MONTH, SILVER_COLUMNS
+from tenderlake.sources.store import partitions_holding
 from tenderlake.sources.tables import read_table
 
 T = dt.datetime(2026, 10, 16, 1, 2, 3, tzinfo=dt.timezone.utc)
@@ -111,3 +112,9 @@ def test_relabel_rebuilds_gold_and_is_idempotent(spark):
     final = read_silver_table(spark, f"{run}/silver")
     cols = [c for c in GOLD_BUNDLE_COLUMNS if c != "data_atualizacao"]
     assert_same_rows(read_gold_tables(spark, f"{run}/gold"), gold.gold_rebuild(final, T), cols)
+
+
+def test_partitions_holding_keys(spark):
+    table = spark.createDataFrame([("a", "2026-01"), ("b", "2026-02"), ("c", None), (None, "2026-03")], "id string, month string")
+    keys = spark.createDataFrame([("a",), ("a",), ("c",), (None,), ("new",)], "id string")
+    assert set(partitions_holding(table, keys, "id", "month")) == {"2026-01", None, "2026-03"}
