@@ -147,19 +147,25 @@ def verified_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     )
 
 
-def possible_pairs(entries: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Filter candidate ``entries`` (``a, b`` and their sizes and prefix places) by length, place and suffix.
+def most_shared(a: tuple[str, str], b: tuple[str, str]) -> Column:
+    """How many n-grams two sets can share at most, seen from one n-gram that both prefixes hold.
 
-    A pair passes if its sizes allow the similarity, if what may follow the shared place of
-    both prefixes suffices, and if the parts of both sets overlap enough.
+    Each side names its columns ``before`` and ``rest``. Whatever one set shares in front of that n-gram stands in
+    front of it in the other prefix too, so only the ``before`` n-grams that several prefixes hold count there.
+    Of the ``rest``, from that n-gram to the end of the set, all may be shared, also behind the other prefix.
+    """
+    return F.least(a[0], b[0]) + F.least(a[1], b[1])
+
+
+def possible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Filter candidate ``pairs`` (``a, b``, their sizes and the ``shared`` n-grams they have at most) by length, place and suffix.
+
+    A pair passes if its sizes allow the similarity, if ``shared`` suffices, and if the parts of
+    both sets overlap enough.
     """
     needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    pairs = (
-        entries.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        # Places count from 0; before the first shared n-gram of a pair, none is shared.
-        .groupBy("a", "b", "n_a", "n_b").agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
-        .filter(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) >= needed)
-        .select("a", "b", needed.alias("needed"))
+    pairs = pairs.filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("shared") >= needed)).select(
+        "a", "b", needed.alias("needed")
     )
     parts = profiles.select("doc_id", "parts")
     bounded = (
@@ -184,9 +190,10 @@ def few_differences(a: tuple[str, str, str], b: tuple[str, str, str], percent: i
 
 def ascending(pairs: DataFrame) -> DataFrame:
     """``pairs`` with the smaller id as ``a``."""
-    swapped = {"a": "b", "n_a": "n_b", "place_a": "place_b"}
+    swapped = {"a": "b", "n_a": "n_b"}
     swapped |= {y: x for x, y in swapped.items()}
-    return pairs.select(*[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in swapped.items()])
+    others = [name for name in pairs.columns if name not in swapped]
+    return pairs.select(*[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in swapped.items()], *others)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 2) -> DataFrame:
@@ -210,23 +217,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
     only = profiles.join(same.filter("doc_id = first").select("doc_id"), "doc_id")
     places = only.select("doc_id", "n_shingles", *BITS, F.posexplode("prefix").alias("place", "gram"))
     held_twice = places.groupBy("gram").count().filter("count > 1").select("gram")
-    # N-grams of a prefix that no other document has count against every pair of it.
-    prefix = F.col("n_shingles") + 1 - F.ceil(percent * F.col("n_shingles") / 100)
-    lone = prefix - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
-    held = stage(places.join(held_twice, "gram").withColumn("lone", lone).withColumn("party", F.col("doc_id")), "shared-grams")
+    # Places count from 0.
+    before = F.row_number().over(Window.partitionBy("doc_id").orderBy("place")) - 1
+    held = stage(
+        places.join(held_twice, "gram").withColumn("before", before).withColumn("rest", F.col("n_shingles") - F.col("place")).withColumn("party", F.col("doc_id")),
+        "shared-grams",
+    )
     tried = None
     for seed in range(star_rounds):
         # Another document of each n-gram is the centre each time; the first time, it is the smallest id.
         order = F.xxhash64("gram", "doc_id", F.lit(seed)) if seed else F.col("doc_id")
         centres = held.groupBy("gram").agg(
-            F.min(F.struct(order.alias("order"), "doc_id", "n_shingles", "lone", "party")).alias("centre"), (F.min("party") < F.max("party")).alias("mixed")
+            F.min(F.struct(order.alias("order"), "doc_id", "n_shingles", "before", "rest", "party")).alias("centre"), (F.min("party") < F.max("party")).alias("mixed")
         )
         stars = held.join(centres.filter("mixed"), "gram").filter("party <> centre.party").select(
             F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"),
-            # A star shows only some of a pair's shared n-grams: the first may stand right behind the lone ones.
-            F.col("centre.lone").alias("place_a"), F.col("lone").alias("place_b"),
+            most_shared(("centre.before", "centre.rest"), ("before", "rest")).alias("shared"),
         )
-        candidates = possible_pairs(ascending(stars), only, percent)
+        # A star shows only some of a pair's shared n-grams; the bound holds at each of them.
+        candidates = possible_pairs(ascending(stars).groupBy("a", "b", "n_a", "n_b").agg(F.min("shared").alias("shared")), only, percent)
         if tried is not None:
             candidates = candidates.join(tried.select("a", "b"), ["a", "b"], "left_anti")
         found = verified_links(candidates, texts, width, percent)
@@ -239,28 +248,32 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
     # Pairs across groups: groups that share an n-gram meet first, so a large group never meets itself.
     # The bitmaps are compared within the joins, which drops most documents that are only somewhat alike.
     parties = held.groupBy("gram", "party").agg(
-        F.min("n_shingles").alias("n"), F.max("n_shingles").alias("largest"), F.max(F.col("n_shingles") - F.col("lone")).alias("most"),
+        F.min("n_shingles").alias("n"), F.max("n_shingles").alias("largest"), F.max("before").alias("before"), F.max("rest").alias("rest"),
         *[F.bit_and(name).alias(f"all_{name}") for name in BITS], *[F.bit_or(name).alias(f"any_{name}") for name in BITS],
     )
     others = parties.select("gram", *[F.col(name).alias(f"other_{name}") for name in parties.columns if name != "gram"])
     group, other = ("all_bits", "any_bits", "largest"), ("other_all_bits", "other_any_bits", "other_largest")
+    theirs, rest_a, rest_b = ("other_before", "other_rest"), ("before_a", "rest_a"), ("before_b", "rest_b")
     needed = lambda n, m: F.ceil(percent * (F.col(n) + F.col(m)) / (100 + percent))
     meetings = parties.join(others, "gram").filter(
-        (F.col("party") < F.col("other_party")) & (F.least("most", "other_most") >= needed("n", "other_n")) & few_differences(group, other, percent)
+        (F.col("party") < F.col("other_party")) & (most_shared(("before", "rest"), theirs) >= needed("n", "other_n")) & few_differences(group, other, percent)
     ).select("gram", "party", *[name for name in others.columns if name != "gram"])
 
     def members(side: str, party: str) -> DataFrame:
-        names = {"doc_id": side, "n_shingles": f"n_{side}", "place": f"place_{side}", "lone": f"lone_{side}"} | {name: f"{side}_{name}" for name in BITS}
+        names = {"doc_id": side, "n_shingles": f"n_{side}", "before": f"before_{side}", "rest": f"rest_{side}"} | {name: f"{side}_{name}" for name in BITS}
         return held.select("gram", F.col("party").alias(party), *[F.col(name).alias(new) for name, new in names.items()])
 
     a, b = ("a_bits", "a_bits", "n_a"), ("b_bits", "b_bits", "n_b")
     across = (
         meetings.join(members("a", "party"), ["gram", "party"])
-        .filter((F.least(F.col("n_a") - F.col("lone_a"), "other_most") >= needed("n_a", "other_n")) & few_differences(a, other, percent))
+        .filter((most_shared(rest_a, theirs) >= needed("n_a", "other_n")) & few_differences(a, other, percent))
         .join(members("b", "other_party"), ["gram", "other_party"])
-        .filter((F.least(F.col("n_a") - F.col("lone_a"), F.col("n_b") - F.col("lone_b")) >= needed("n_a", "n_b")) & few_differences(a, b, percent))
+        .filter((most_shared(rest_a, rest_b) >= needed("n_a", "n_b")) & few_differences(a, b, percent))
     )
-    rest = possible_pairs(ascending(across), only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    # Here a similar pair shows all n-grams that its prefixes share, so beside them only those behind the last one may be shared.
+    last = F.count(F.lit(1)) - 1 + F.least(F.min("rest_a"), F.min("rest_b"))
+    pairs = ascending(across.groupBy("a", "b", "n_a", "n_b").agg(last.alias("shared")))
+    rest = possible_pairs(pairs, only, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
     found = verified_links(rest, texts, width, percent).filter("linked").select("a", "b")
     links = found.union(groups.select("component", "node")).union(same.filter("doc_id <> first").select("first", "doc_id"))
     final = connected_components(links)

@@ -101,6 +101,18 @@ def test_variants_of_one_template(spark):
     assert {tuple(r) for r in similar_groups(table(spark, texts), 4, 85).collect()} == reference_groups(texts, 4, 85)
 
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_copies_with_appended_text(spark, width, percent):
+    """The longer copy holds the shorter one's rarest n-grams behind its own added ones."""
+    texts = []
+    for k, share in enumerate(range(5, 25)):
+        copied = [f"text{k}word{i}" for i in range(150)]
+        texts += [" ".join(copied), " ".join(copied + [f"added{k}word{i}" for i in range(150 * share // 100)])]
+    expected = reference_groups(texts, width, percent)
+    assert sum(k != group for k, _, group in expected) >= 10
+    assert {tuple(r) for r in similar_groups(table(spark, texts), width, percent).collect()} == expected
+
+
 def reference_passages(texts, length, keep_first):
     data = [(t or "").encode() for t in texts]
     places = defaultdict(list)
