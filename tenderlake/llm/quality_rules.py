@@ -122,7 +122,7 @@ def host_failure_rates(measured: DataFrame, max_prior_documents: float = 1000.0)
 def quality_verdicts(docs: DataFrame, host_column: str = "source", max_host_rate: float = 0.75) -> DataFrame:
     """One row per document: its measures, whether it fails a base rule, and whether it is kept.
 
-    Words are runs without ASCII white space. A document goes if it fails a base rule itself,
+    Words are runs without ASCII white space. A document goes if it fails any rule itself,
     or if its host's shrunk failure rate of any rule exceeds ``max_host_rate``. Null texts count as empty and
     fail; documents without a host are judged alone; an empty table gives no rows.
     """
@@ -136,11 +136,11 @@ def quality_verdicts(docs: DataFrame, host_column: str = "source", max_host_rate
     )
     # Only rejected hosts are copied to every salt, so the documents of a large host stay spread out.
     rejected = explode_salts(rejected.select("host", F.lit(-1).cast("long").alias("_salts")))
-    base_failed = F.expr(" or ".join(f"({RULES[rule]})" for rule in BASE_RULES))
+    fails = lambda rules: F.expr(" or ".join(f"({RULES[rule]})" for rule in rules))
     return measured.join(rejected.withColumn("host_rejected", F.lit(True)), ["host", "_salt"], "left").select(
         *[f.split()[0] for f in MEASURES.split(", ")],
-        base_failed.alias("base_failed"),
-        (~base_failed & F.col("host_rejected").isNull()).alias("kept"),
+        fails(BASE_RULES).alias("base_failed"),
+        (~fails(RULES) & F.col("host_rejected").isNull()).alias("kept"),
     )
 
 

@@ -151,6 +151,14 @@ def test_quality_measures(spark):
         assert not (got[k].kept and got[k].base_failed)
 
 
+def test_every_rule_rejects_a_document_by_itself(spark):
+    good = " ".join(WORDS[:60])
+    lines = "\n".join([*WORDS[:200], *[f"{word}\n{word}" for word in WORDS[200:210]]])
+    texts = [good, good + " " + "#" * 60, lines, "short"]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_verdicts(table(spark, texts)).collect()}
+    assert got == {0: (False, True), 1: (False, False), 2: (False, False), 3: (True, False)}
+
+
 def test_host_verdicts_reject_only_failing_hosts(spark):
     good = " ".join(WORDS[:60])
     rows = [(k, "short", "bad", "", "", "") for k in range(60)] + [(60, good, "bad", "", "", "")]
