@@ -29,7 +29,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that an earlier document holds already."""
+    """Cut passages of over 50 words, or of 400 bytes or more, that an earlier document holds already."""
     return drop_repeated_passages(docs)
 
 

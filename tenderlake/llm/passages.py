@@ -1,13 +1,17 @@
-"""Removal of long passages that occur more than once, byte for byte.
+"""Removal of long passages that occur more than once, compared by bytes or by words.
 
 Equal strings of ``length`` bytes contain the same anchor: the shorter gram with the smallest
 hash within them. So the places of a string meet under its anchor, and only texts around anchors
 that occur repeatedly are compared. There, suffixes are sorted, and the previous smaller position in
 suffix order tells whether a string has occurred before (its longest previous factor).
+
+Strings are runs of bytes, or runs of words, each given as a 64-bit code. ``unit`` is the NumPy type of
+one element; lengths and places count elements.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.frames import stage, utf8_values
+from tenderlake.llm.jaccard_join import WordHashes
 from tenderlake.sources.tables import read_table
 
 RUNS = "key long, context long, doc_id long, start long, starts long"
 SLICE = 1 << 22  # longer texts are searched in overlapping slices of this size
 PLACE_BITS = np.uint64(24)
+BYTES, WORDS = "u1", "u8"
 
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``length`` bytes, joined from hashes of powers of two."""
+    """A 64-bit hash of each run of ``length`` elements, joined from hashes of powers of two."""
     table = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-    power, width, done, result = table[data], 1, 0, None
+    power, width, done, result = table[data] if data.dtype == BYTES else data, 1, 0, None
     while True:
         if length & width:
             if result is None:
@@ -57,14 +63,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def anchor_runs(text: bytes, length: int) -> np.ndarray:
+def anchor_runs(text: bytes, length: int, unit: str = BYTES) -> np.ndarray:
     """Rows (key, context, start, starts): neighbouring starts of strings that share an anchor.
 
     ``key`` is the hash of the anchor, ``context`` that of the text which the run's strings cover.
     """
-    found = []
-    for begin in range(0, max(1, len(text) - length + 1), SLICE):
-        data = np.frombuffer(text, np.uint8)[begin : begin + SLICE + length - 1]
+    found, whole = [], np.frombuffer(text, unit)
+    for begin in range(0, max(1, len(whole) - length + 1), SLICE):
+        data = whole[begin : begin + SLICE + length - 1]
         if len(data) < length:
             continue
         grams, strings = gram_hashes(data, length // 2), gram_hashes(data, length)
@@ -83,11 +89,11 @@ def _run_rows(doc_ids: list, runs: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key), pa.array(context), owners, pa.array(start), pa.array(starts)], names=["key", "context", "doc_id", "start", "starts"])
 
 
-def _find_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _find_runs(length: int, unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                yield _run_rows(part.column(0).to_pylist(), [anchor_runs(text, length) for text in utf8_values(part.column(1))])
+                yield _run_rows(part.column(0).to_pylist(), [anchor_runs(text, length, unit) for text in utf8_values(part.column(1))])
 
     return run
 
@@ -109,26 +115,28 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
 CONTEXTS = "key long, context long, doc_id long, start long, starts long, text binary"
 
 
-def _cut_contexts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut_contexts(length: int, unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    size = np.dtype(unit).itemsize
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, text in enumerate(utf8_values(batch.column(1))):
                 rows = batch.column(2)[at].as_py()
                 for row in rows:
-                    row |= {"doc_id": batch.column(0)[at].as_py(), "text": text[row["start"] : row["start"] + row["starts"] + length - 1]}
+                    row |= {"doc_id": batch.column(0)[at].as_py(), "text": text[size * row["start"] : size * (row["start"] + row["starts"] + length - 1)]}
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in CONTEXTS.split(", ")]))
 
     return run
 
 
-def _split_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _split_runs(length: int, unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Every string of a run as a run of its own, keyed by its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = []
             for at, text in enumerate(batch.column(5).to_pylist()):
-                strings = gram_hashes(np.frombuffer(text, np.uint8), length).view(np.int64)
+                strings = gram_hashes(np.frombuffer(text, unit), length).view(np.int64)
                 runs.append(np.stack([strings, strings, batch.column(3)[at].as_py() + np.arange(len(strings)), np.ones(len(strings), np.int64)]))
             yield _run_rows(batch.column(2).to_pylist(), runs)
 
@@ -136,17 +144,16 @@ def _split_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of every suffix by its first ``length`` bytes; suffixes that agree on them tie.
+    """The rank of every suffix by its first ``length`` elements; suffixes that agree on them tie.
 
-    Ranks by 8 bytes are doubled; two overlapping ranks then cover the length.
+    Ranks by 8 bytes (one word) are doubled; two overlapping ranks then cover the length.
     """
-    padded = np.concatenate([data, np.zeros(length, np.uint8)])
-    n = len(padded)
+    padded = np.concatenate([data, np.zeros(length, data.dtype)])
+    n, width = len(padded), 8 // data.itemsize
     ranks = np.zeros(n, np.uint64)
-    for k in range(8):
-        ranks[: n - k] |= padded[k:].astype(np.uint64) << np.uint64(8 * (7 - k))
+    for k in range(width):
+        ranks[: n - k] |= padded[k:].astype(np.uint64) << np.uint64(8 * (width - 1 - k))
     ranks = np.unique(ranks, return_inverse=True)[1]
-    width = 8
     while width < length:
         step = min(width, length - width)
         pairs = ranks.astype(np.int64) * n
@@ -156,16 +163,16 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def repeated_starts(texts: list[bytes], starts: list[int], length: int, keep_first: bool) -> list[np.ndarray]:
+def repeated_starts(texts: list[bytes], starts: list[int], length: int, keep_first: bool, unit: str = BYTES) -> list[np.ndarray]:
     """For each text, which of its first ``starts`` strings have occurred before (or occur anywhere else).
 
-    In suffix order, strings that agree on ``length`` bytes are neighbours and stand by place. So the previous smaller
+    In suffix order, strings that agree on ``length`` elements are neighbours and stand by place. So the previous smaller
     position of a string is the neighbour before it, and its longest previous factor reaches
     ``length`` if that neighbour agrees; the next position shows the later copy.
     """
-    begins = np.cumsum([0, *map(len, texts)])[:-1]
+    begins = np.cumsum([0, *map(len, texts)])[:-1] // np.dtype(unit).itemsize
     places = np.concatenate([begin + np.arange(n) for begin, n in zip(begins, starts)])
-    ranks = suffix_ranks(np.frombuffer(b"".join(texts), np.uint8), length)[places]
+    ranks = suffix_ranks(np.frombuffer(b"".join(texts), unit), length)[places]
     order = np.argsort(ranks, kind="stable")
     agree = ranks[order][1:] == ranks[order][:-1]
     hit = np.zeros(len(places), bool)
@@ -181,9 +188,9 @@ def true_runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _compare(length: int, keep_first: bool, most_bytes: int = 1_000_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare(length: int, keep_first: bool, unit: str, most_bytes: int = 1_000_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        hits = repeated_starts([row[5] for row in rows], [row[4] for row in rows], length, keep_first)
+        hits = repeated_starts([row[5] for row in rows], [row[4] for row in rows], length, keep_first, unit)
         spans = [(row[0], row[1], a, b) for row, flags in zip(rows, hits) for a, b in true_runs(flags)]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*spans) if spans else [[]] * 4)], names=["key", "context", "low", "high"])
 
@@ -201,14 +208,14 @@ def _compare(length: int, keep_first: bool, most_bytes: int = 1_000_000) -> Call
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True, most_contexts: int = 2000) -> DataFrame:
-    """``doc_id``, ``low``, ``high``: byte ranges of ``docs`` (``doc_id, text``) covered by repeated strings of ``length`` bytes.
+def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True, most_contexts: int = 2000, unit: str = BYTES) -> DataFrame:
+    """``doc_id``, ``low``, ``high``: ranges of ``docs`` (``doc_id, text``) covered by repeated strings of ``length`` elements.
 
     With ``keep_first`` the first occurrence (by id, then place) is not listed. Anchors with more than
     ``most_contexts`` different surroundings are not compared in one task: their strings are
     grouped by hash, one by one.
     """
-    runs = stage(docs.mapInArrow(_find_runs(length), RUNS), "anchor-runs")
+    runs = stage(docs.mapInArrow(_find_runs(length, unit), RUNS), "anchor-runs")
     repeated = stage(repeated_runs(runs), "repeated-runs")
     first = F.struct("doc_id", "start").eqNullSafe(F.col("first"))
     later = ~first if keep_first else F.lit(True)
@@ -225,12 +232,12 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True,
     chosen = chosen.union(mixed.join(crowded, "key").withColumn("crowded", F.lit(True)))
     by_doc = chosen.groupBy("doc_id", "crowded").agg(F.collect_list(F.struct("key", "context", "start", "starts")).alias("rows"))
     cut = stage(
-        docs.join(by_doc.groupBy("doc_id").agg(F.flatten(F.collect_list("rows")).alias("rows")), "doc_id").select("doc_id", "text", "rows").mapInArrow(_cut_contexts(length), CONTEXTS),
+        docs.join(by_doc.groupBy("doc_id").agg(F.flatten(F.collect_list("rows")).alias("rows")), "doc_id").select("doc_id", "text", "rows").mapInArrow(_cut_contexts(length, unit), CONTEXTS),
         "context-texts",
     )
     compared = (
         cut.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key", "doc_id", "start")
-        .mapInArrow(_compare(length, keep_first), "key long, context long, low long, high long")
+        .mapInArrow(_compare(length, keep_first, unit), "key long, context long, low long, high long")
     )
     copies = contexts.filter("copies > 1").select("key", "context", F.col("at").alias("first"))
     members = mixed.join(crowded, "key", "left_anti")
@@ -241,11 +248,34 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True,
     own = contexts.select("key", "context", "at.doc_id", "at.start").join(compared, ["key", "context"]).select(
         "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + length - 1).alias("high")
     )
-    strings = stage(cut.join(crowded, "key").select(*[c.split()[0] for c in CONTEXTS.split(", ")]).mapInArrow(_split_runs(length), RUNS), "single-strings")
+    strings = stage(cut.join(crowded, "key").select(*[c.split()[0] for c in CONTEXTS.split(", ")]).mapInArrow(_split_runs(length, unit), RUNS), "single-strings")
     single = repeated_runs(strings).filter(later).select(*whole)
     return alike.union(again).union(own).union(single)
 
 
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        codes = [np.fromiter(map(hashes.__getitem__, text.split()), WORDS).tobytes() for text in utf8_values(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["doc_id", "text"])
+
+
+def _byte_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for doc_id, text, spans in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1)), batch.column(2).to_pylist()):
+            words = [word.span() for word in re.finditer(rb"\S+", text)]
+            rows += [(doc_id, words[span["low"]][0], words[span["high"] - 1][1]) for span in spans]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], names=["doc_id", "low", "high"])
+
+
+def repeated_word_spans(docs: DataFrame, words: int, keep_first: bool = True) -> DataFrame:
+    """As ``repeated_spans``, the byte ranges covered by repeated runs of ``words`` words, whatever white space parts them."""
+    found = repeated_spans(docs.mapInArrow(_word_codes, "doc_id long, text binary"), words, keep_first, unit=WORDS)
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    return docs.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(_byte_ranges, "doc_id long, low long, high long")
+
+
 REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -274,25 +304,30 @@ def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["_id", "_kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool = True, words: int | None = None) -> DataFrame:
     """Every document without its repeated passages, as ``kept`` bytes, with what was removed.
 
     A passage is repeated where a string of ``length`` bytes starts more than once in all texts together; each
-    byte that such a string covers goes, except at the first occurrence with ``keep_first``.
+    byte that such a string covers goes, except at the first occurrence with ``keep_first``. With ``words``, runs
+    of that many words count as well, however short they are.
     Null texts read as empty. Ids should be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = repeated_spans(texts, length, keep_first).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    found = repeated_spans(texts, length, keep_first)
+    if words:
+        found = found.union(repeated_word_spans(texts, words, keep_first))
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_remove, REMOVED)
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 400, words: int = 51) -> DataFrame:
     """``docs`` with later copies of passages cut from ``text``; columns and rows stay.
 
+    Passages count from ``length`` bytes or ``words`` words on, whichever they reach first.
     A character that loses some of its bytes goes whole, and ``n_chars``, if there, is counted anew. A text with nothing
     to cut stays as it is, null included. Rows need unique ids.
     """
-    cut = remove_repeated_passages(docs, length).filter("n_removed > 0").select("doc_id", "kept").mapInArrow(_as_text, "_id long, _kept string")
+    cut = remove_repeated_passages(docs, length, words=words).filter("n_removed > 0").select("doc_id", "kept").mapInArrow(_as_text, "_id long, _kept string")
     text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_kept"))
     joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -135,6 +135,13 @@ def test_repeated_passages(spark, keep_first):
     assert {(*r[:4], bytes(r.kept)) for r in got} == reference_passages(TEXTS, 400, keep_first)
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short(spark):
+    shared = [f"w{k}" for k in range(60)]
+    texts = [f"a b {' '.join(shared)} c", f"d {' '.join(shared[:51])} e", f"f {' '.join(shared[5:55])} g", f"h i {'  '.join(shared[9:])} j", None]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(table(spark, texts)).collect()}
+    assert got == dict(enumerate([texts[0], "d  e", texts[2], "h i  j", None]))
+
+
 def test_quality_measures(spark):
     got = {r.doc_id: r for r in quality_verdicts(table(spark)).collect()}
     assert len(got) == len(TEXTS)
