@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -205,20 +205,26 @@ def toxic_spans(plain: bytes, places: list[int], marginals: np.ndarray) -> list[
     return spans
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 1000) -> Tagger:
+def train_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 1000, most_chars: int = 1_000_000) -> Tagger:
     """Fit a tagger on up to ``most_documents`` toxic and as many clean labelled documents.
 
-    The bound limits what the driver holds; rows are chosen by a hash of their id. The
-    offset of the score is then corrected for the share of toxic documents among all labels.
+    The bound limits what the driver holds, as does ``most_chars``: of a longer text, only so many characters
+    are learned from. Rows are chosen by a hash of their id. The offset of the score is then corrected for the
+    share of toxic documents among all labels.
     """
     known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic")
     chosen = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents) for kind in (0, 1)]
-    rows = docs.select("doc_id", F.substring("text", 1, 1_000_000).alias("text")).join(
+    rows = docs.select("doc_id", F.substring("text", 1, most_chars).alias("text")).join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id"
     )
     sample = rows.select("text", "toxic").toPandas()
     tagger = fit_tagger([(text or "").encode() for text in sample.text], sample.toxic.tolist())
-    return tagger
+    labelled = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    sampled = sample.toxic.value_counts()
+    if len(sampled) < 2:
+        return tagger
+    slope, offset = tagger.scale
+    return replace(tagger, scale=(slope, offset + float(np.log(labelled[1] / labelled[0]) - np.log(sampled[1] / sampled[0]))))
 
 
 def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:

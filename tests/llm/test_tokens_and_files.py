@@ -136,6 +136,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert "Nitwit" in [text[s.start : s.end] for s in got[400].spans][-1]
 
 
+def test_toxicity_scores_follow_the_share_of_all_labels(spark):
+    """Texts that tell nothing score the share of toxic labels, also where the sample holds as many of both kinds."""
+    docs = spark.range(220).selectExpr("id doc_id", "'the same words' text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 20) toxic")
+    tagger = toxicity.train_tagger(docs, labels, most_documents=20)
+    assert tagger.score(np.zeros(0)) == pytest.approx(20 / 220)
+
+
 def test_marginals_equal_enumeration():
     tagger = toxicity.Tagger({b"x": 1.5, b"y": -0.5}, -0.7, np.array([[0.3, -1.0], [0.2, 0.9]]), (1.0, 0.0))
     words = [b"a", b"x", b"b", b"c", b"y", b"x", b"d"]
