@@ -59,16 +59,33 @@ def fields_to_json_object(fields: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(rendered, ", "), F.lit("}"))
 
 
+# An element put behind the parsed text. It is read only if the text is complete and nothing follows it.
+_END_FIELD, _END = "_end_of_text", "1"
+
+
+def _followed_by_end(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"{_END}"}}]'))
+
+
 def json_object_or_null(text: Column | str, schema: T.StructType, corrupt_field: str = "_corrupt") -> Column:
     """Parse JSON text with a declared schema; null unless the text is exactly one JSON object.
 
-    Spark's parser stops after the first value, so text behind it would pass. As the one
-    element of an array, the object must be followed by the closing bracket. ``schema`` must end with a
+    Spark's parser stops after the first value, so text behind it would pass. Here the object stands in an array, and
+    a last element put behind it must be found in second place. ``schema`` must end with a
     string field named ``corrupt_field``, which Spark fills with malformed input.
     """
     c = F.col(text) if isinstance(text, str) else text
     options = {"columnNameOfCorruptRecord": corrupt_field, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), options)
-    only = F.get(parsed, F.lit(0))
-    closed = F.regexp_like(c, F.lit(r"\}\s*$"))
-    return F.when((F.size(parsed) == 1) & only.isNotNull() & only[corrupt_field].isNull() & closed, only)
+    element = T.StructType([*schema.fields, T.StructField(_END_FIELD, T.StringType())])
+    parsed = F.from_json(_followed_by_end(c), T.ArrayType(element), options)
+    only, end = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    complete = (F.size(parsed) == 2) & (end[_END_FIELD] == _END)
+    return F.when(complete & only.isNotNull() & only[corrupt_field].isNull(), only)
+
+
+def json_fields_or_null(text: Column | str) -> Column:
+    """Map of a JSON object's top-level fields to their values as text; null unless the text is exactly one object."""
+    c = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(_followed_by_end(c), T.ArrayType(T.MapType(T.StringType(), T.StringType())), {"allowSingleQuotes": "false"})
+    complete = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END_FIELD].eqNullSafe(_END)
+    return F.when(complete, F.get(parsed, F.lit(0)))
