@@ -184,11 +184,14 @@ def repeated_windows(docs: DataFrame, words: int = 35) -> DataFrame:
         F.collect_list(F.struct("key", "at", "single")).alias("anchors")
     )
     windows = stage(
-        docs.dropDuplicates(["doc_id", "version"]).join(by_text, _same_text(by_text)).select("doc_id", "version", "text", "anchors")
+        docs.join(by_text, _same_text(by_text)).select("doc_id", "version", "text", "anchors")
         .mapInArrow(_find_windows(words), "key long, window long, single boolean, doc_id long, version int, low long"),
         "windows",
     )
-    again = stage(windows.groupBy("key", "window").count().filter("count > 1").select("key", "window"), "repeated-windows")
+    # Equal rows of one text stand at the same place; only different places repeat a run.
+    spot = F.xxhash64("doc_id", "version", "low")
+    again = windows.groupBy("key", "window").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).filter("one <> other")
+    again = stage(again.select("key", "window"), "repeated-windows")
     apart = windows.filter("single").join(again, ["key", "window"]).select("doc_id", "version", "low", (F.col("low") + words).alias("high"))
     return whole.union(apart).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
         F.collect_set(F.struct("low", "high")).alias("spans")
