@@ -169,7 +169,7 @@ def _merge_and_refresh(spark: SparkSession, data_dir: str, label: str, run_time=
     tables = (GOLD_PERIOD_TABLES if periods else []) + ([GOLD_MONTH] if monthly else [])
     write_gold_tables(gold.gold_rebuild(store, tables=tables), gold_root, run, periods, monthly)
     result = merge_into_silver(spark, silver_path, _incoming_silver(spark, data_dir, run_time), run)
-    refresh_gold(spark, gold_root, silver_path, result.change_log, run, run_time, periods, monthly)
+    refresh_gold(spark, gold_root, silver_path, result.change_log, run_time, periods, monthly)
     return gold_root
 
 

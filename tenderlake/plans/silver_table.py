@@ -106,7 +106,7 @@ def merge_into_silver(
     months = list({*old_months, *(r[0] for r in new_rows.select(MONTH_PARTITION).distinct().collect())})
     scope = current.where(_month_in(months))
     rows = scope.join(inc.select(SILVER_KEY), SILVER_KEY, "left_anti").unionByName(new_rows)
-    replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)
+    replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months])
     discard_staged(spark, inc_path)
     return MergeResult(log, counts["inserted"], counts["updated"], counts["unchanged"], months)
 
@@ -132,7 +132,7 @@ def merge_columns_into_silver(spark: SparkSession, path: str, incoming: DataFram
     months = list({*old_months, *(r[0] for r in new_rows.select(MONTH_PARTITION).distinct().collect())})
     scope = current.where(_month_in(months))
     rows = scope.join(ids, scope[SILVER_KEY].eqNullSafe(ids[SILVER_KEY]), "left_anti").unionByName(new_rows)
-    replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months], work_root)
+    replace_partitions(rows, path, [MONTH_PARTITION], [(m,) for m in months])
     discard_staged(spark, inc_path)
     discard_staged(spark, rows_path)
     return months

@@ -41,7 +41,7 @@ def test_failed_silver_write_replays_after_restart(spark, monkeypatch):
     monkeypatch.setattr(silver_stream, "merge_into_silver", broken_merge)
     with pytest.raises(Exception):
         run_silver_stream(spark, topic, paths, T)
-    dead = spark.read.parquet(paths.dead_letters)
+    dead = silver_stream.read_dead_letters(spark, paths.dead_letters)
     total = read_table(spark, d, "notice_messages").count()
     assert dead.count() == total  # the whole micro-batch, once
     assert dead.where(F.col("reason") == "batch_failed").count() > 0
@@ -49,6 +49,8 @@ def test_failed_silver_write_replays_after_restart(spark, monkeypatch):
     monkeypatch.setattr(silver_stream, "merge_into_silver", real_merge)
     replay = run_silver_stream(spark, topic, paths, T)
     assert len(replay.history) == 1  # the failed batch is replayed, not skipped
+    left = silver_stream.read_dead_letters(spark, paths.dead_letters)
+    assert left.where(F.col("reason") == "batch_failed").count() == 0 < left.count()
     assert_same_rows(read_silver_table(spark, paths.silver), read_silver_table(spark, f"{clean_root}/silver"), NO_TIME)
 
 
