@@ -80,6 +80,17 @@ def explode_salts(groups: DataFrame) -> DataFrame:
     return groups.withColumn("_salt", F.explode(held)).drop("_salts")
 
 
+def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to ``most`` rows, those whose ``key`` has the smallest hashes.
+
+    The rows are counted first, so that tasks pass on only about as many as are wanted, however large the table.
+    """
+    code = F.xxhash64(key)
+    share = (1.25 * most + 50) / max(rows.count(), 1)
+    near = rows if share >= 1 else rows.filter(F.pmod(code, F.lit(1 << 40)) < int(share * (1 << 40)))
+    return near.orderBy(F.pmod(code, F.lit(1 << 40)), key).limit(most)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``, one row for each id.
 

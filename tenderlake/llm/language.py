@@ -8,16 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.frames import stage, utf8_values, with_group_totals
+from tenderlake.llm.frames import sample_by_hash, stage, utf8_values, with_group_totals
 from tenderlake.sources.tables import read_table
 
 BUCKETS = 1 << 15
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789\n\t\r", b"abcdefghijklmnopqrstuvwxyz             ")
 #: What a reader does not see as running text: scripts, styles, menus, comments and tags.
-MARKUP = re.compile(rb"<(script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+TAG = re.compile(rb"<!--|-->|<(/?)(script|style|nav|header|footer)\b[^<>]*>|<[^<>]*>", re.I)
 EVIDENCE = ("declared", "suffix")
 
 
@@ -43,13 +43,31 @@ def trigram_codes(text: bytes) -> np.ndarray:
     return ((data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * 0x9E3779B1 >> 12) % BUCKETS
 
 
+def visible_text(html: bytes) -> bytes:
+    """The running text of a page. Tags are read once from left to right; a part that never ends counts as text."""
+    tags = list(TAG.finditer(html))
+    closes = lambda tag: b"-->" if tag[0] == b"-->" else tag[2].lower() if tag[1] else None
+    last = {closes(tag): at for at, tag in enumerate(tags)}
+    parts, start, until = [], 0, None
+    for at, tag in enumerate(tags):
+        if until is None:
+            parts.append(html[start : tag.start()])
+            start = tag.end()
+            end = b"-->" if tag[0] == b"<!--" else tag[2].lower() if tag[2] and not tag[1] else None
+            if end and last.get(end, -1) > at:
+                until = end
+        elif closes(tag) == until:
+            start, until = tag.end(), None
+    return b" ".join([*parts, html[start:]])
+
+
 def fit_text_model(docs: DataFrame, most_documents: int = 2000, most_characters: int = 100_000) -> TextModel:
     """Fit trigram probabilities to documents with a known ``lang``.
 
     The driver holds at most ``most_documents`` (chosen by a hash of their id), each cut at ``most_characters``.
     """
-    known = docs.filter("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
-    rows = known.select("lang", F.substring("text", 1, most_characters).alias("text")).collect()
+    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", F.substring("text", 1, most_characters).alias("text"))
+    rows = sample_by_hash(known, "doc_id", most_documents).collect()
     languages = sorted({row.lang for row in rows}) or ["und"]
     counts = np.full((len(languages), BUCKETS), 0.1)
     for row in rows:
@@ -60,10 +78,10 @@ def fit_text_model(docs: DataFrame, most_documents: int = 2000, most_characters:
 def _score(model: TextModel, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (MARKUP.sub(b" ", text) if html else text for text, html in zip(utf8_values(batch.column(1)), batch.column(2).to_pylist()))
+            texts = (visible_text(text) if html else text for text, html in zip(utf8_values(batch.column(1)), batch.column(2).to_pylist()))
             scores = [model.log_likelihoods(text).tolist() for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *batch.columns[3:], pa.array(scores, pa.list_(pa.float64()))], names=["id", *names, "text_evidence"]
+                [batch.column(0), *batch.columns[2:], pa.array(scores, pa.list_(pa.float64()))], names=["id", "is_html", *names, "text_evidence"]
             )
 
     return run
@@ -95,7 +113,7 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(evidence: DataFrame, model: TextModel, pull: float = 5.0) -> DataFrame:
-    """``id``, ``language`` and its ``probability`` for every row of :func:`web_evidence`.
+    """``id``, ``is_html``, ``language`` and its ``probability`` for every row of :func:`web_evidence` or :func:`document_evidence`.
 
     Texts alone give each row a first distribution over languages. Sums of these by declared
     language and address suffix say how likely each is under a language. Sums by host and domain give
@@ -106,7 +124,7 @@ def identify_languages(evidence: DataFrame, model: TextModel, pull: float = 5.0)
     names = ["declared", "suffix", "domain", "host"]
     scored = stage(
         evidence.select("id", "text", "is_html", *names).mapInArrow(
-            _score(model, names), "id long, declared string, suffix string, domain string, host string, text_evidence array<double>"
+            _score(model, names), "id long, is_html boolean, declared string, suffix string, domain string, host string, text_evidence array<double>"
         ),
         "language-evidence",
     )
@@ -114,35 +132,33 @@ def identify_languages(evidence: DataFrame, model: TextModel, pull: float = 5.0)
     odds = F.transform("text_evidence", lambda x: F.exp(x - F.array_max("text_evidence")))
     rows = scored.withColumn("_odds", odds)
     total = F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)
-    rows = rows.select("id", *names, "text_evidence", *[(F.col("_odds")[k] / total).alias(f"own_{k}") for k in ks])
+    rows = rows.select("id", "is_html", *names, "text_evidence", *[(F.col("_odds")[k] / total).alias(f"own_{k}") for k in ks])
     sums = rows.agg(F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(f"own_{k}"), F.lit(0.0)).alias(f"all_{k}") for k in ks]).first()
     overall = [(sums[f"all_{k}"] + 1) / (sums.n + len(ks)) for k in ks]
     for name in names:
         rows = with_group_totals(rows, name, "id", {f"{name}_{k}": ("sum", f"own_{k}") for k in ks})
 
-    def others(name: str, k: int) -> Column:
-        """What the other rows of the group say for language ``k``."""
-        return F.greatest(F.when(F.col(name).isNull(), 0.0).otherwise(F.col(f"{name}_{k}") - F.col(f"own_{k}")), F.lit(0.0))
-
-    size = {name: sum((others(name, k) for k in ks), F.lit(0.0)) for name in names}
+    # What the other rows of each group say, by language; columns of their own keep the plan small.
+    for name in names:
+        rest = [F.greatest(F.col(f"{name}_{k}") - F.col(f"own_{k}"), F.lit(0.0)) for k in ks]
+        rows = rows.withColumn(name, F.when(F.col(name).isNull(), F.array_repeat(F.lit(0.0), len(ks))).otherwise(F.array(*rest)))
+    rows = rows.select("id", "is_html", "text_evidence", *names, *[F.aggregate(n, F.lit(0.0), lambda a, b: a + b).alias(f"{n}_size") for n in names])
     scores = []
     for k in ks:
-        domain = (others("domain", k) + pull * overall[k]) / (size["domain"] + pull)
-        score = F.col("text_evidence")[k] + F.log((others("host", k) + pull * domain) / (size["host"] + pull))
+        domain = (F.col("domain")[k] + pull * overall[k]) / (F.col("domain_size") + pull)
+        score = F.col("text_evidence")[k] + F.log((F.col("host")[k] + pull * domain) / (F.col("host_size") + pull))
         for name in EVIDENCE:
             # How much likelier this value is under the language than in general.
-            score += F.log((others(name, k) + pull * overall[k]) / (size[name] + pull) / overall[k])
+            score += F.log((F.col(name)[k] + pull * overall[k]) / (F.col(f"{name}_size") + pull) / overall[k])
         scores.append(F.struct(score.alias("score"), F.lit(model.languages[k]).alias("language")))
-    ranked = rows.select("id", F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
+    ranked = rows.select("id", "is_html", F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
     weight = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s["score"] - F.col("best.score")))
-    return ranked.select("id", "best.language", (1 / weight).alias("probability"))
+    return ranked.select("id", "is_html", "best.language", (1 / weight).alias("probability"))
 
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of all stored ``pages`` and ``documents``; the text model learns from labelled documents."""
     docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
-    model = fit_text_model(docs)
-    nothing = F.lit(None).cast("long")
-    of_docs = identify_languages(document_evidence(docs), model).select(F.col("id").alias("doc_id"), nothing.alias("page_id"), "language", "probability")
-    of_pages = identify_languages(web_evidence(pages), model).select(nothing.alias("doc_id"), F.col("id").alias("page_id"), "language", "probability")
-    return of_docs.union(of_pages)
+    found = identify_languages(document_evidence(docs).union(web_evidence(pages)), fit_text_model(docs))
+    page = F.col("is_html")
+    return found.select(F.when(~page, F.col("id")).alias("doc_id"), F.when(page, F.col("id")).alias("page_id"), "language", "probability")

@@ -150,14 +150,25 @@ def write_token_records(tokens: DataFrame, folder: str) -> DataFrame:
     shuffled reader can seek. Documents need an id: a null one raises an error. An empty table
     writes no file.
     """
+    return _write_in_order(_by_id(tokens), folder)
+
+
+def write_documents(docs: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
+    """As ``write_token_records`` for the tokenised ``docs`` (``doc_id, text``).
+
+    Texts are put in order before they are tokenised, and each task writes what it has tokenised: the ids, larger than the texts,
+    are neither shuffled nor stored twice.
+    """
+    return _write_in_order(tokenized(_by_id(docs.select("doc_id", "text")), tokenizer_file), folder)
+
+
+def _by_id(rows: DataFrame) -> DataFrame:
     doc_id = F.coalesce("doc_id", F.raise_error(F.lit("a record needs a doc_id")).cast("long"))
-    written = (
-        tokens.select(doc_id.alias("doc_id"), "n_tokens", "ids")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(_write(folder), INDEX)
-    )
-    return stage(written, "token-record-index")
+    return rows.withColumn("doc_id", doc_id).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+
+
+def _write_in_order(tokens: DataFrame, folder: str) -> DataFrame:
+    return stage(tokens.select("doc_id", "n_tokens", "ids").mapInArrow(_write(folder), INDEX), "token-record-index")
 
 
 def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -203,6 +214,6 @@ def read_token_records(index: DataFrame, folder: str, slice_bytes: int = 4_000_0
 def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokenised ``documents`` as binary records and return what the files hold."""
     folder = new_run_folder(spark, "token-records")
-    tokens = stage(tokenized(read_table(spark, data_dir, "documents"), default_tokenizer_file()), "document-tokens")
-    records = read_token_records(write_token_records(tokens, folder), folder)
+    index = write_documents(read_table(spark, data_dir, "documents"), folder, default_tokenizer_file())
+    records = read_token_records(index, folder)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.files import new_file, open_file
-from tenderlake.llm.frames import stage, with_group_totals
+from tenderlake.llm.frames import sample_by_hash, stage, with_group_totals
 from tenderlake.session import new_run_folder
 from tenderlake.sources.tables import read_table
 
@@ -60,8 +60,8 @@ def build_dictionary(pages: DataFrame, most_records: int = 1000, most_characters
     The bounds keep what the driver trains on below 64 MB, however large the table. Too few
     or too uniform pages to train on serve as the dictionary themselves.
     """
-    sample = pages.orderBy(F.xxhash64("page_id")).limit(most_records)
-    rows = sample.select("page_id", "url", F.substring("html", 1, most_characters).alias("html")).collect()
+    cut = pages.select("page_id", F.substring("url", 1, most_characters).alias("url"), F.substring("html", 1, most_characters).alias("html"))
+    rows = sample_by_hash(cut, "page_id", most_records).collect()
     texts = [(row.html or "").encode() for row in rows]
     samples = [warc_record(r.page_id, r.url, t, sha256(t).hexdigest(), None, "2000-01-01T00:00:00Z") for r, t in zip(rows, texts)]
     try:

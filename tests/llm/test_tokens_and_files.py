@@ -157,6 +157,13 @@ def test_marginals_equal_enumeration():
     assert places == [1, 4, 5] and np.allclose(marginals, (toxic / weight)[places])
 
 
+def test_visible_text_of_pages():
+    read = lambda html: language.visible_text(html).split()
+    assert read(b"<html><nav>menu <b>x</b></nav>seen<!-- <p>no --><SCRIPT>a<b</script> too</html>") == [b"seen", b"too"]
+    assert read(b"<nav>open <script>x</script> end") == [b"open", b"end"]
+    assert len(read(b"<nav>x" * 100_000)) == 100_000
+
+
 def test_language_evidence_settles_short_texts(spark):
     """Two invented languages with different letters."""
     docs = spark.createDataFrame(
