@@ -2,7 +2,8 @@
 
 A record is framed as in the TFRecord format: the length of its data (unsigned 64-bit), the
 masked CRC-32C of that length, the data, and the masked CRC-32C of the data, all
-little-endian. The data are the document id (signed 64-bit) and its token ids (unsigned 32-bit).
+little-endian. The data are the document id (signed 64-bit), the number of its token ids (unsigned 32-bit) and the ids:
+of 16 bits each, filled up to whole 32-bit words, if all fit, else of 32 bits.
 """
 
 from __future__ import annotations
@@ -81,9 +82,25 @@ def masked_crcs(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return ((result >> 15) | (result << 17)) + np.uint32(0xA282EAD8)
 
 
+def pack_ids(ids: bytes) -> bytes:
+    """Number and ids of a document, from 32-bit ids."""
+    numbers = np.frombuffer(ids, "<u4")
+    if len(numbers) > 1 and numbers.max() < 1 << 16:
+        ids = numbers.astype("<u2").tobytes() + bytes(len(numbers) % 2 * 2)
+    return len(numbers).to_bytes(4, "little") + ids
+
+
+def unpack_ids(packed: bytes) -> bytes:
+    """The 32-bit ids of ``pack_ids``."""
+    count = int.from_bytes(packed[:4], "little")
+    if len(packed) == 4 + 4 * count:
+        return packed[4:]
+    return np.frombuffer(packed, "<u2", count, 4).astype("<u4").tobytes()
+
+
 def frame_records(doc_ids: np.ndarray, ids: list[bytes]) -> tuple[bytes, np.ndarray]:
     """The framed records of some documents, and the size of each in bytes."""
-    data = [doc_id.tobytes() + x for doc_id, x in zip(doc_ids.astype("<i8"), ids)]
+    data = [doc_id.tobytes() + pack_ids(x) for doc_id, x in zip(doc_ids.astype("<i8"), ids)]
     sizes = np.array([len(x) for x in data], "<u8")
     of_data = masked_crcs(np.frombuffer(b"".join(data), "<u4"), sizes.astype(np.int64) // 4).astype("<u4")
     of_size = masked_crcs(sizes.view("<u4"), np.full(len(sizes), 2)).astype("<u4")
@@ -111,7 +128,7 @@ def parse_records(data: bytes) -> Iterator[tuple[int, bytes]]:
     ).any():
         raise ValueError("damaged record: a checksum does not match")
     for start, size in records:
-        yield int.from_bytes(data[start + 12 : start + 20], "little", signed=True), data[start + 20 : start + 12 + size]
+        yield int.from_bytes(data[start + 12 : start + 20], "little", signed=True), unpack_ids(data[start + 20 : start + 12 + size])
 
 
 INDEX = "file string, file_order long, doc_id long, byte_offset long, byte_size long, n_tokens long"

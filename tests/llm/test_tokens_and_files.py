@@ -157,6 +157,13 @@ def test_marginals_equal_enumeration():
     assert places == [1, 4, 5] and np.allclose(marginals, (toxic / weight)[places])
 
 
+@pytest.mark.parametrize("ids", [[], [5], [65536], [1, 2], [1, 2, 65535], [1, 65536], [7] * 9], ids=str)
+def test_ids_keep_their_values_in_records(ids):
+    whole = np.array(ids, "<u4").tobytes()
+    packed = token_records.pack_ids(whole)
+    assert token_records.unpack_ids(packed) == whole and len(packed) % 4 == 0
+
+
 def test_visible_text_of_pages():
     read = lambda html: language.visible_text(html).split()
     assert read(b"<html><nav>menu <b>x</b></nav>seen<!-- <p>no --><SCRIPT>a<b</script> too</html>") == [b"seen", b"too"]
