@@ -1,6 +1,7 @@
 """Command line: the daily run, a backfill, or one report written to Parquet.
 
     spark-submit -m tenderlake run-day  --data DIR --root ROOT --day 20261015
+    spark-submit -m tenderlake collect  --data DIR --root ROOT --url https://… --day 20261015
     spark-submit -m tenderlake backfill --data DIR --root ROOT --first 20261001 --last 20261031
     spark-submit -m tenderlake report   --data DIR --name gold_by_sector --out OUT
 
@@ -39,11 +40,6 @@ REPORTS = {
 }
 
 
-def _root_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tenderlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -57,7 +53,16 @@ def main(argv: list[str] | None = None) -> None:
     back.add_argument("--first", required=True)
     back.add_argument("--last", required=True)
     back.add_argument("--days-per-run", type=int, default=92)
-    for run in (day, back):
+    live = sub.add_parser("collect", help="the daily run with notices fetched from the live search")
+    live.add_argument("--data", required=True)
+    live.add_argument("--root", required=True)
+    live.add_argument("--url", required=True, help="address of the notice search")
+    live.add_argument("--day", help="yyyyMMdd; today (UTC) when absent")
+    live.add_argument("--run-id", help="names the page log; a stopped run goes on with its own (default: day, method and state)")
+    live.add_argument("--delay", type=float, default=1.5, help="seconds between the requests of one worker")
+    live.add_argument("--workers", type=int, default=8, help="workers that ask at the same time")
+    live.add_argument("--skip-failed", action="store_true", help="go on without scans that stay incomplete")
+    for run in (day, live, back):
         run.add_argument("--modality", type=int, default=DEFAULT_MODALITY, help="procurement method")
         run.add_argument("--state", help="one state; all states when absent")
     rep = sub.add_parser("report", help="write one report as Parquet")
@@ -75,10 +80,22 @@ def main(argv: list[str] | None = None) -> None:
         getattr(importlib.import_module(module), func)(spark, args.data).write.mode("overwrite").parquet(args.out)
         return
     # An impossible day stops the run before it makes any table.
-    run_day = medallion.resolve_day(args.day) if args.command == "run-day" else None
+    run_day = None if args.command == "backfill" else medallion.resolve_day(args.day)
     paths = medallion.PipelinePaths(args.root)
-    if not _root_exists(spark, paths.silver_stream.silver):
+    if not medallion.is_seeded(spark, paths):
         medallion.seed(spark, args.data, paths)
+    if args.command == "collect":
+        from tenderlake.plans.live_collection import collect_day
+        from tenderlake.sources.live_pages import http_service
+
+        run_id = args.run_id or f"{run_day}-{args.modality}-{args.state or 'all'}"
+        print(
+            collect_day(
+                spark, run_day, http_service(args.url), paths, run_id, args.modality, args.state,
+                skip_failed=args.skip_failed, delay_seconds=args.delay, workers=args.workers,
+            )
+        )
+        return
     pages = read_table(spark, args.data, "api_pages")
     if args.command == "run-day":
         report = medallion.run_days(spark, pages, paths, [run_day], modality=args.modality, state=args.state)

@@ -62,6 +62,15 @@ def collect_live(
     return report
 
 
+def collect_day(
+    spark: SparkSession, day: str, ask: Service, paths: PipelinePaths, run_id: str, modality: int, state: str | None = None, **settings
+) -> DayReport:
+    """``collect_live`` for one day, method and state (or all states)."""
+    request = [(0, day, modality, state, None, dt.datetime.now(dt.timezone.utc))]
+    schema = "scan_id long, dia string, codigo_modalidade int, uf string, tamanho_pagina int, requested_at timestamp"
+    return collect_live(spark, spark.createDataFrame(request, schema), ask, paths, run_id, **settings)
+
+
 def _recorded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     return read_table(spark, data_dir, "search_requests"), with_recorded_answers(read_table(spark, data_dir, "search_answers"))
 

@@ -31,3 +31,18 @@ def test_run_day_is_a_real_date_or_today():
     for bad in ("20260231", "2026115", "20190101", "", "today"):
         with pytest.raises(ValueError):
             resolve_day(bad)
+
+
+def test_collect_fetches_from_the_live_search(spark, monkeypatch):
+    import fake_search
+    from tenderlake.sources import live_pages
+
+    # The search is made up for the test and answers within the process.
+    service = lambda url: lambda request, attempt: fake_search.fetch(url, {"pagina": request["pagina"], "dataInicial": request["data_inicial"]}, 1)
+    monkeypatch.setattr(live_pages, "http_service", service)
+    root = new_run_folder(spark, "cli-collect")
+    arguments = ["collect", "--data", sf_dir("sf0.001"), "--root", root, "--url", "made-up", "--day", "20261015", "--delay", "0"]
+    main(arguments)
+    stored = read_silver_table(spark, f"{root}/silver")
+    found = stored.where(F.col("razao_social") == "ÓRGÃO DE TESTE")
+    assert found.count() == 120
