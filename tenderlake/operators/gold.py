@@ -9,9 +9,8 @@ rounded half away from zero to cents at the end.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import publication_day_key, year_month
@@ -286,13 +285,9 @@ def gold_ordering(bundle: DataFrame) -> DataFrame:
     a size set by those label sets rather than by the notice volume, so numbering
     each table in one window partition is cheap.
     """
-    from pyspark.sql import Window
-
-    parts = []
-    for table, order in GOLD_ORDER.items():
-        cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
-        w = Window.partitionBy("table").orderBy(*cols)
-        parts.append(bundle.where(F.col("table") == table).withColumn("position", F.row_number().over(w).cast("long")))
-    return reduce(DataFrame.unionByName, parts).select(
+    # Within a table only its own sort keys differ; those of the others are null throughout.
+    keys = [(F.when(F.col("table") == table, F.col(c)), descending) for table, order in GOLD_ORDER.items() for c, descending in order]
+    reading = Window.partitionBy("table").orderBy(*[key.desc_nulls_last() if descending else key.asc_nulls_first() for key, descending in keys])
+    return bundle.where(F.col("table").isin(*GOLD_ORDER)).withColumn("position", F.row_number().over(reading).cast("long")).select(
         "table", "position", "uf", "ano", "mes", "ramo_mei", "faixa_valor", "situacao_nome", "total_contratacoes"
     )

@@ -29,3 +29,20 @@ def test_last_arrival_is_pre_aggregated_before_the_shuffle(spark):
     plan = _plan(raw_reports.dedup_by_key(spark, sf_dir("sf0.01")))
     # A partial aggregate feeds the exchange, so a hot id is reduced map-side.
     assert "partial_max_by" in plan
+
+
+def test_gold_rows_are_ordered_in_one_window(spark):
+    plan = _plan(gold_reports.gold_ordering(spark, sf_dir("sf0.01")))
+    assert plan.count("FileScan parquet") == 1 and plan.count("row_number()") >= 1
+
+
+def test_period_labels_every_row_alike(spark):
+    import datetime as dt
+
+    from tenderlake.plans.silver_reports import period_stamp
+
+    now = dt.datetime(2026, 10, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    rows = period_stamp(spark, sf_dir("odd"), "20260901", "20260930", now).collect()
+    stored = spark.read.parquet(f"{sf_dir('odd')}/silver_store.parquet").select("numero_controle_pncp").collect()
+    assert sorted(r[0] for r in rows) == sorted(r[0] for r in stored)
+    assert {(r.periodo_inicio, r.periodo_fim, r.data_atualizacao.timestamp()) for r in rows} == {("20260901", "20260930", now.timestamp())}
