@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.llm.frames import explode_salts, keep_documents, salt_of
+from tenderlake.llm.frames import ROW, explode_salts, salt_of, with_row_ids, without_rows
 from tenderlake.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,8 +66,9 @@ def duplicate_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without their exact copies, columns unchanged."""
-    return keep_documents(docs, duplicate_verdicts(docs).filter("kept"))
+    """The documents without their exact copies (the largest id stays), columns unchanged."""
+    rows = with_row_ids(docs)
+    return without_rows(rows, duplicate_verdicts(rows.withColumn("doc_id", F.col(ROW))).filter("not kept"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

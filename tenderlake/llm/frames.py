@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.session import new_run_folder
@@ -91,13 +91,26 @@ def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
     return near.orderBy(F.pmod(code, F.lit(1 << 40)), key).limit(most)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, one row for each id.
+ROW = "_document_row"
 
-    Columns and their order stay as they are. Null matches null.
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a long of its own for each row, in the order of ``doc_id``.
+
+    Ids that are unique and never null serve as they are. Otherwise the rows are numbered and written, so that
+    different texts under one id, or without any, are told apart.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    number = F.monotonically_increasing_id()
+    return stage(docs.withColumn(ROW, number).orderBy("doc_id", ROW).withColumn(ROW, number), "numbered-documents")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """What is left of ``rows`` (from :func:`with_row_ids`) without those that ``dropped`` names as ``doc_id``.
+
+    The dropped numbers are written first: Spark knows their size when it plans the join, and copies them to
+    all tasks only where they are few.
     """
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    names = [f"`{name}`" for name in docs.columns]
-    matched = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return matched.withColumn("_copy", first).filter("_copy = 1").select(*names)
+    gone = stage(dropped.select(F.col("doc_id").alias(ROW)), "dropped-rows")
+    return rows.join(gone, ROW, "left_anti").select(*[f"`{name}`" for name in rows.columns if name != ROW])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.components import connected_components
-from tenderlake.llm.frames import keep_documents, stage, utf8_values, with_group_totals
+from tenderlake.llm.frames import ROW, stage, utf8_values, with_group_totals, with_row_ids, without_rows
 from tenderlake.sources.tables import read_table
 
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -164,8 +164,9 @@ def possible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataF
     both sets overlap enough.
     """
     needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    pairs = pairs.filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("shared") >= needed)).select(
-        "a", "b", needed.alias("needed")
+    pairs = stage(
+        pairs.filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("shared") >= needed)).select("a", "b", needed.alias("needed")),
+        "possible-pairs",
     )
     parts = profiles.select("doc_id", "parts")
     bounded = (
@@ -227,10 +228,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
     for seed in range(star_rounds):
         # Another document of each n-gram is the centre each time; the first time, it is the smallest id.
         order = F.xxhash64("gram", "doc_id", F.lit(seed)) if seed else F.col("doc_id")
-        centres = held.groupBy("gram").agg(
-            F.min(F.struct(order.alias("order"), "doc_id", "n_shingles", "before", "rest", "party")).alias("centre"), (F.min("party") < F.max("party")).alias("mixed")
+        # Written first, so that Spark can split the rows of a very common n-gram when it joins them.
+        centres = stage(
+            held.groupBy("gram").agg(
+                F.min(F.struct(order.alias("order"), "doc_id", "n_shingles", "before", "rest", "party")).alias("centre"), (F.min("party") < F.max("party")).alias("mixed")
+            ).filter("mixed").drop("mixed"),
+            "centres",
         )
-        stars = held.join(centres.filter("mixed"), "gram").filter("party <> centre.party").select(
+        stars = held.join(centres, "gram").filter("party <> centre.party").select(
             F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"),
             most_shared(("centre.before", "centre.rest"), ("before", "rest")).alias("shared"),
         )
@@ -247,17 +252,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
         )
     # Pairs across groups: groups that share an n-gram meet first, so a large group never meets itself.
     # The bitmaps are compared within the joins, which drops most documents that are only somewhat alike.
-    parties = held.groupBy("gram", "party").agg(
+    parties = stage(held.groupBy("gram", "party").agg(
         F.min("n_shingles").alias("n"), F.max("n_shingles").alias("largest"), F.max("before").alias("before"), F.max("rest").alias("rest"),
         *[F.bit_and(name).alias(f"all_{name}") for name in BITS], *[F.bit_or(name).alias(f"any_{name}") for name in BITS],
-    )
+    ), "grams-of-groups")
     others = parties.select("gram", *[F.col(name).alias(f"other_{name}") for name in parties.columns if name != "gram"])
     group, other = ("all_bits", "any_bits", "largest"), ("other_all_bits", "other_any_bits", "other_largest")
     theirs, rest_a, rest_b = ("other_before", "other_rest"), ("before_a", "rest_a"), ("before_b", "rest_b")
     needed = lambda n, m: F.ceil(percent * (F.col(n) + F.col(m)) / (100 + percent))
-    meetings = parties.join(others, "gram").filter(
+    meetings = stage(parties.join(others, "gram").filter(
         (F.col("party") < F.col("other_party")) & (most_shared(("before", "rest"), theirs) >= needed("n", "other_n")) & few_differences(group, other, percent)
-    ).select("gram", "party", *[name for name in others.columns if name != "gram"])
+    ).select("gram", "party", *[name for name in others.columns if name != "gram"]), "meetings")
 
     def members(side: str, party: str) -> DataFrame:
         names = {"doc_id": side, "n_shingles": f"n_{side}", "before": f"before_{side}", "rest": f"rest_{side}"} | {name: f"{side}_{name}" for name in BITS}
@@ -284,7 +289,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, star_roun
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates (the smallest id), columns unchanged."""
-    return keep_documents(docs, similar_groups(docs).filter("doc_id = component_id"))
+    rows = with_row_ids(docs)
+    return without_rows(rows, similar_groups(rows.withColumn("doc_id", F.col(ROW))).filter("doc_id <> component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

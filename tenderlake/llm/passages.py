@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.frames import stage, utf8_values
+from tenderlake.llm.frames import ROW, stage, utf8_values, with_row_ids
 from tenderlake.llm.jaccard_join import WordHashes
 from tenderlake.sources.tables import read_table
 
@@ -89,11 +89,18 @@ def _run_rows(doc_ids: list, runs: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key), pa.array(context), owners, pa.array(start), pa.array(starts)], names=["key", "context", "doc_id", "start", "starts"])
 
 
+def elements(unit: str) -> Callable[[bytes], bytes]:
+    """What turns a text into the elements that strings are made of: its bytes, or a code for each word."""
+    hashes = WordHashes()
+    return bytes if unit == BYTES else lambda text: np.fromiter(map(hashes.__getitem__, text.split()), WORDS).tobytes()
+
+
 def _find_runs(length: int, unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = elements(unit)
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                yield _run_rows(part.column(0).to_pylist(), [anchor_runs(text, length, unit) for text in utf8_values(part.column(1))])
+                yield _run_rows(part.column(0).to_pylist(), [anchor_runs(encode(text), length, unit) for text in utf8_values(part.column(1))])
 
     return run
 
@@ -119,8 +126,9 @@ def _cut_contexts(length: int, unit: str) -> Callable[[Iterator[pa.RecordBatch]]
     size = np.dtype(unit).itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = elements(unit)
         for batch in batches:
-            for at, text in enumerate(utf8_values(batch.column(1))):
+            for at, text in enumerate(map(encode, utf8_values(batch.column(1)))):
                 rows = batch.column(2)[at].as_py()
                 for row in rows:
                     row |= {"doc_id": batch.column(0)[at].as_py(), "text": text[size * row["start"] : size * (row["start"] + row["starts"] + length - 1)]}
@@ -253,13 +261,6 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True,
     return alike.union(again).union(own).union(single)
 
 
-def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        codes = [np.fromiter(map(hashes.__getitem__, text.split()), WORDS).tobytes() for text in utf8_values(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["doc_id", "text"])
-
-
 def _byte_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -271,7 +272,7 @@ def _byte_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_word_spans(docs: DataFrame, words: int, keep_first: bool = True) -> DataFrame:
     """As ``repeated_spans``, the byte ranges covered by repeated runs of ``words`` words, whatever white space parts them."""
-    found = repeated_spans(docs.mapInArrow(_word_codes, "doc_id long, text binary"), words, keep_first, unit=WORDS)
+    found = repeated_spans(docs, words, keep_first, unit=WORDS)
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return docs.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(_byte_ranges, "doc_id long, low long, high long")
 
@@ -279,29 +280,58 @@ def repeated_word_spans(docs: DataFrame, words: int, keep_first: bool = True) ->
 REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
+def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+    """``text`` without its ``spans``, which may overlap, and how many pieces went."""
+    merged: list[list[int]] = []
+    for low, high in sorted((s["low"], s["high"]) for s in spans):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    edges = [0, *(edge for span in merged for edge in span), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(merged)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, spans in zip(utf8_values(batch.column(1)), batch.column(2)):
-            merged: list[list[int]] = []
-            for low, high in sorted((s["low"], s["high"]) for s in spans.as_py() or ()):
-                if merged and low <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], high)
-                else:
-                    merged.append([low, high])
-            edges = [0, *(edge for span in merged for edge in span), len(text)]
-            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((len(text), len(text) - len(kept), len(merged), kept))
+            kept, pieces = cut_spans(text, spans.as_py() or [])
+            rows.append((len(text), len(text) - len(kept), pieces, kept))
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())], names=[c.split()[0] for c in REMOVED.split(", ")]
         )
 
 
-def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [kept.decode("utf-8", "ignore") for kept in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["_id", "_kept"])
+def _shorten(text_at: int, n_chars_at: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the spans in the last column from the text of each row; the other columns pass through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, spans = batch.columns[:-1], batch.columns[-1]
+            changed = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            if changed:
+                texts = columns[text_at].to_pylist()
+                sizes = columns[n_chars_at].to_pylist() if n_chars_at is not None else []
+                for at in changed:
+                    texts[at] = cut_spans(texts[at].encode(), spans[at].as_py())[0].decode("utf-8", "ignore")
+                    if sizes:
+                        sizes[at] = len(texts[at])
+                columns[text_at] = pa.array(texts, columns[text_at].type)
+                if sizes:
+                    columns[n_chars_at] = pa.array(sizes, columns[n_chars_at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    return run
+
+
+def passage_spans(texts: DataFrame, length: int, keep_first: bool, words: int | None) -> DataFrame:
+    """``doc_id`` and ``spans``, the byte ranges to remove, of every document that repeats a passage."""
+    found = repeated_spans(texts, length, keep_first)
+    if words:
+        found = found.union(repeated_word_spans(texts, words, keep_first))
+    return found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, keep_first: bool = True, words: int | None = None) -> DataFrame:
@@ -313,10 +343,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, keep_first: boo
     Null texts read as empty. Ids should be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = repeated_spans(texts, length, keep_first)
-    if words:
-        found = found.union(repeated_word_spans(texts, words, keep_first))
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = passage_spans(texts, length, keep_first, words)
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_remove, REMOVED)
 
 
@@ -325,14 +352,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, words: int = 51)
 
     Passages count from ``length`` bytes or ``words`` words on, whichever they reach first.
     A character that loses some of its bytes goes whole, and ``n_chars``, if there, is counted anew. A text with nothing
-    to cut stays as it is, null included. Rows need unique ids.
+    to cut stays as it is, null included. Ids may repeat or be null.
     """
-    cut = remove_repeated_passages(docs, length, words=words).filter("n_removed > 0").select("doc_id", "kept").mapInArrow(_as_text, "_id long, _kept string")
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_kept"))
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return joined.select(*[f"`{name}`" for name in docs.columns])
+    rows, names = with_row_ids(docs), docs.columns
+    spans = stage(passage_spans(rows.select(F.col(ROW).alias("doc_id"), "text"), length, True, words).toDF(ROW, "_passage_spans"), "passage-spans")
+    marked = rows.join(spans, ROW, "left").select(*[f"`{name}`" for name in names], "_passage_spans")
+    return marked.mapInArrow(_shorten(names.index("text"), names.index("n_chars") if "n_chars" in names else None), docs.schema)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

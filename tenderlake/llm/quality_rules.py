@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.frames import explode_salts, keep_documents, salt_of, stage, utf8_values
+from tenderlake.llm.frames import ROW, explode_salts, salt_of, stage, utf8_values, with_row_ids, without_rows
 from tenderlake.sources.tables import read_table
 
 MEASURES = "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -146,7 +146,8 @@ def quality_verdicts(docs: DataFrame, host_column: str = "source", max_host_rate
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, columns unchanged."""
-    return keep_documents(docs, quality_verdicts(docs).filter("kept"))
+    rows = with_row_ids(docs)
+    return without_rows(rows, quality_verdicts(rows.withColumn("doc_id", F.col(ROW))).filter("not kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.llm.exact_dedup import drop_exact_duplicates, duplicate_verdicts
 from tenderlake.llm.jaccard_join import drop_near_duplicates, similar_groups
@@ -187,6 +188,24 @@ def test_stages_keep_columns_and_take_empty_tables(spark, stage):
     assert stage(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [drop_low_quality, drop_exact_duplicates, drop_near_duplicates, drop_repeated_passages])
+def test_stages_tell_rows_apart_where_ids_repeat_or_are_missing(spark, stage):
+    """Sixty words each, no two texts alike: every row is clean and must stay as it is."""
+    ids = [1, 1, 1, None, None, 2]
+    texts = [" ".join(f"t{k}w{i}" for i in range(60)) for k in range(len(ids))]
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").withColumn("source", F.lit("s"))
+    assert {(r.doc_id, r.text) for r in stage(rows).collect()} == set(zip(ids, texts))
+    assert stage(rows).count() == len(ids)
+
+
+def test_copies_under_one_id_are_removed(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, text), (1, text), (None, text), (1, "another text")], "doc_id long, text string")
+    for stage in (drop_exact_duplicates, drop_near_duplicates):
+        assert sorted(r.text for r in stage(rows).collect()) == ["another text", text]
+    assert sorted(r.text for r in drop_repeated_passages(rows).collect()) == ["", "", "another text", text]
+
+
 def test_rules_are_boolean_expressions(spark):
     row = "select 10L n_words, 100L word_chars, 0L n_symbols, 0L n_dup_lines, 0L n_repeat_words"
     assert [spark.sql(f"select {test} from ({row})").first()[0] for test in RULES.values()] == [True, False, False, False]
