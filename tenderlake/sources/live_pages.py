@@ -14,8 +14,7 @@ import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import utc_wall_clock
@@ -82,30 +81,27 @@ def resolved_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _request_pages(
-    ask: Service, attempts: int, delay: float, backoff: tuple[float, ...]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
-    schema = pa.schema([(field.name, kinds[field.dataType.simpleString()]) for field in PAGE_LOG_SCHEMA])
+def _request_pages(ask: Service, attempts: int, delay: float, backoff: tuple[float, ...]) -> Callable[[Iterator[Row]], Iterator[tuple]]:
+    """Asks for one page after the other and passes each answer on, so a task never holds more than a few pages."""
+    columns = PAGE_LOG_SCHEMA.fieldNames()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(pages: Iterator[Row]) -> Iterator[tuple]:
         pause = 0.0
-        for request in (row for batch in batches for row in batch.to_pylist()):
-            answers = []
+        for page in pages:
+            request = page.asDict(recursive=True)
             for attempt in range(1, attempts + 1):
                 time.sleep(pause)
                 status, body = ask(request, attempt)
-                answers.append(
-                    {name: request.get(name) for name in schema.names}
-                    | {"page_fetch_id": (request["scan_id"] << 32) | (request["pagina"] << 4) | attempt}
-                    | {"attempt": attempt, "http_status": status, "fetched_at": dt.datetime.now(dt.timezone.utc)}
-                    | {"body": None if status is None else body}
-                )
+                answer = request | {
+                    "page_fetch_id": (request["scan_id"] << 32) | (request["pagina"] << 4) | attempt,
+                    "attempt": attempt, "http_status": status, "fetched_at": dt.datetime.now(dt.timezone.utc),
+                    "body": None if status is None else body,
+                }
+                yield tuple(answer[name] for name in columns)
                 if not passing_failure(status):
                     break
                 pause = max(delay, backoff[min(attempt, len(backoff)) - 1])
             pause = delay
-            yield pa.RecordBatch.from_pylist(answers, schema)
 
     return run
 
@@ -130,8 +126,9 @@ def fetch_page_log(
     fetch = _request_pages(ask, attempts, delay_seconds, backoff_seconds)
 
     def ask_for(pages: DataFrame, phase: str) -> DataFrame:
-        spread = prepare(pages).repartition(workers, "scan_id", "pagina")
-        return stage_once(spread.mapInArrow(fetch, PAGE_LOG_SCHEMA), f"{log_path}/{phase}")
+        # Rows of an RDD reach Python in batches of a few MB; Arrow batches count rows, however long their texts are.
+        answers = prepare(pages).repartition(workers, "scan_id", "pagina").rdd.mapPartitions(fetch)
+        return stage_once(pages.sparkSession.createDataFrame(answers, PAGE_LOG_SCHEMA, verifySchema=False), f"{log_path}/{phase}")
 
     wanted = requests.where(~F.col("rejected")).drop("rejected")
     first = ask_for(wanted.withColumn("pagina", F.lit(1)), "first-pages")

@@ -97,6 +97,28 @@ def test_a_stopped_run_asks_only_for_what_its_log_lacks(spark):
     assert_same_rows(log, whole, [c for c in whole.columns if c != "fetched_at"])
 
 
+def test_a_worker_holds_few_pages_at_a_time(spark):
+    """Made-up long answers pass through one task, which notes its own memory in MB at each request."""
+    day = dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc)
+    requests = resolved_requests(spark.range(200).select(
+        F.col("id").alias("scan_id"), F.lit("20270102").alias("dia"), F.lit(8).alias("codigo_modalidade"),
+        F.lit(None).cast("string").alias("uf"), F.lit(50).alias("tamanho_pagina"), F.lit(day).alias("requested_at"),
+    ))
+
+    def memory_in_use(request, attempt):
+        with open("/proc/self/statm") as statm:
+            return 404, str(int(statm.read().split()[1]) * 4096 // 2**20)
+
+    # One character outside the basic plane makes Python keep four bytes for each character of a text.
+    long_text = F.concat(F.lit("\U0001f4c4"), F.repeat(F.lit("x"), F.lit(2**20)))
+    log = fetch_page_log(
+        requests, memory_in_use, new_run_folder(spark, "long-pages"), lambda pages: pages.withColumn("answer", long_text),
+        workers=1, delay_seconds=0,
+    )
+    most = log.agg(F.count("*").alias("pages"), F.max(F.col("body").cast("int")).alias("mb")).first()
+    assert most.pages == 200 and most.mb < 350
+
+
 def test_requested_searches_fill_all_layers(spark):
     folder = sf_dir("sf0.01")
     requests, answers = recorded(spark, folder)
