@@ -4,9 +4,12 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tenderlake.plans import page_reports
+from tenderlake.session import new_run_folder
+from tenderlake.sources.pages import paged_scan
 
 
 def _good(row):
@@ -109,3 +112,20 @@ def test_page_unnest_counts_every_good_body(spark):
     pages, _ = _brute(d)
     want = sum(len(_records(e)) for e in pages["env"] if e is not None)
     assert page_reports.page_unnest(spark, d).count() == want
+
+
+def test_bodies_that_look_small_on_disk_are_read_by_several_tasks(spark):
+    """One made-up scan of 48 pages, each a notice with a long text."""
+    noise = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)))
+    body = F.to_json(F.struct(F.array(F.struct(F.col("id").cast("string").alias("numeroControlePNCP"), noise.alias("objetoCompra"))).alias("data"), F.lit(48).alias("totalPaginas")))
+    pages = spark.range(48).select(
+        F.col("id").alias("page_fetch_id"), F.lit(1).cast("long").alias("scan_id"), F.lit("20270102").alias("data_inicial"),
+        F.lit("20270102").alias("data_final"), F.lit(8).alias("codigo_modalidade"), F.lit(None).cast("string").alias("uf"),
+        (F.col("id") + 1).cast("int").alias("pagina"), F.lit(50).alias("tamanho_pagina"), F.lit(1).alias("attempt"),
+        F.lit(200).alias("http_status"), F.current_timestamp().alias("fetched_at"), body.alias("body"),
+    )
+    path = new_run_folder(spark, "long-bodies")
+    pages.write.parquet(path)
+    found = paged_scan(spark.read.parquet(path)).select("numero_controle_pncp", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(row.numero_controle_pncp) for row in found) == list(range(48))
+    assert len({row.task for row in found}) > 1
