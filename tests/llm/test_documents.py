@@ -11,6 +11,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlake.llm import jaccard_join
 from tenderlake.llm.exact_dedup import drop_exact_duplicates, duplicate_verdicts
 from tenderlake.llm.jaccard_join import drop_near_duplicates, similar_groups
 from tenderlake.llm.passages import drop_repeated_passages, remove_repeated_passages
@@ -114,6 +115,23 @@ def test_copies_with_appended_text(spark, width, percent):
     assert {tuple(r) for r in similar_groups(table(spark, texts), width, percent).collect()} == expected
 
 
+def test_long_texts_that_only_share_a_passage_are_never_read_in_pairs(spark, monkeypatch):
+    """Thirty long texts hold one passage and three of them are near copies: only these are worth reading."""
+    shared = [f"shared{i}" for i in range(300)]
+    texts = [" ".join(shared + [f"text{k}word{i}" for i in range(1200)]) for k in range(28)]
+    texts += [texts[0].replace("word50 ", "x "), texts[0].replace("word90 ", "y ")]
+    compared, verify = set(), jaccard_join.verified_links
+
+    def verified_links(pairs, *settings):
+        compared.update(map(tuple, pairs.collect()))
+        return verify(pairs, *settings)
+
+    monkeypatch.setattr(jaccard_join, "verified_links", verified_links)
+    groups = {r.doc_id: r.component_id for r in similar_groups(table(spark, texts)).collect()}
+    assert groups == {k: 0 if k > 27 else k for k in range(30)}
+    assert compared <= {(0, 28), (0, 29), (28, 29)}
+
+
 def reference_passages(texts, length, keep_first):
     data = [(t or "").encode() for t in texts]
     places = defaultdict(list)
