@@ -132,6 +132,26 @@ def test_long_texts_that_only_share_a_passage_are_never_read_in_pairs(spark, mon
     assert compared <= {(0, 28), (0, 29), (28, 29)}
 
 
+def test_a_large_group_is_not_listed_for_each_text_near_it(spark, monkeypatch):
+    """Two hundred copies with one to three changed words form a group; most of the forty with five stay near it, but outside."""
+    rng = random.Random(7)
+    texts = []
+    for k in range(240):
+        words = WORDS[:150]
+        for place in rng.sample(range(4, 146, 6), 5 if k >= 200 else 1 + k % 3):
+            words[place] = rng.choice(["left", "right"])
+        texts.append(" ".join(words))
+    compared, differences = [], jaccard_join.bitmap_differences
+
+    def bitmap_differences(pairs, *outlines):
+        compared.append(pairs.count())
+        return differences(pairs, *outlines)
+
+    monkeypatch.setattr(jaccard_join, "bitmap_differences", bitmap_differences)
+    assert {tuple(r) for r in similar_groups(table(spark, texts), 4, 85).collect()} == reference_groups(texts, 4, 85)
+    assert max(compared) < 10 * len(texts)
+
+
 def reference_passages(texts, length, keep_first):
     data = [(t or "").encode() for t in texts]
     places = defaultdict(list)
