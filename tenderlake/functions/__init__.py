@@ -1,7 +1,7 @@
 """Column expressions: text rules, lenient numbers, dates, money and JSON helpers.
 
 All are built from ``pyspark.sql.functions`` so they stay inside whole-stage
-code generation; only :func:`json_top_level_fields` runs Python (Arrow batches).
+code generation; only :func:`normalised_json_object` and :func:`overlaid_json_objects` run Python (Arrow batches).
 """
 
 from tenderlake.functions.dates import (
@@ -12,7 +12,7 @@ from tenderlake.functions.dates import (
     utc_row_time_text,
     year_month,
 )
-from tenderlake.functions.json import json_top_level_fields, json_object_or_null
+from tenderlake.functions.json import json_object_or_null, normalised_json_object, overlaid_json_objects
 from tenderlake.functions.numbers import (
     lenient_double,
     lenient_integer,
@@ -28,13 +28,14 @@ __all__ = [
     "collection_window",
     "is_blank",
     "json_object_or_null",
-    "json_top_level_fields",
     "keyword_match",
     "lenient_double",
     "lenient_integer",
     "money_decimal",
     "money_round",
     "nan_to_null",
+    "normalised_json_object",
+    "overlaid_json_objects",
     "publication_date",
     "publication_day_key",
     "utc_iso_text",

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.plans.medallion import DayReport, PipelinePaths, ingest_records, run_streams, seed
+from tenderlake.plans.medallion import DayReport, PipelinePaths, ingest_pages, run_streams, seed
 from tenderlake.plans.silver_table import read_silver_table
 from tenderlake.session import new_run_folder
 from tenderlake.sources.live_pages import (
@@ -19,7 +19,6 @@ from tenderlake.sources.live_pages import (
     scan_outcomes,
     with_recorded_answers,
 )
-from tenderlake.sources.pages import paged_scan
 from tenderlake.sources.store import stage_once
 from tenderlake.sources.tables import read_table
 
@@ -56,7 +55,7 @@ def collect_live(
     if not skip_failed and not failed.isEmpty():
         examples = ", ".join(f"{row.scan_id} {row.outcome}" for row in failed.orderBy("scan_id").limit(10).collect())
         raise ScansFailed(f"scans not collected: {examples}; see {folder}/outcomes")
-    report = ingest_records(spark, paged_scan(log), paths, run_id, SCAN_ORDER)
+    report = ingest_pages(spark, log, paths, run_id, SCAN_ORDER)
     if report.received:
         run_streams(spark, paths, run_time)
     return report

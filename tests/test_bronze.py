@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from conftest import sf_dir
+from tenderlake.operators.bronze import merge_documents
 from tenderlake.plans import bronze_reports, run_reports
 from tenderlake.sources.tables import read_table
 from helpers import assert_same_rows
@@ -51,6 +52,24 @@ def test_bronze_upsert_matches_dictionary_updates(spark, sf):
             assert _canon(json.loads(got[k])) == _canon(want), k
 
 
+def test_versions_merge_whole_and_by_age(spark):
+    """Made-up documents; a version stays one row, however many fields it has."""
+    store = [("same", '{"b": 1, "a": "x"}'), ("revised", '{"old": [1, {"z": 1, "y": 2}], "a": 1}'), ("broken", "no json"), ("apart", '{"b":1}')]
+    texts = [
+        ("same", 1, '{"a":"x"}'), ("revised", 3, '{"a": null, "é": NaN}'), ("revised", 2, '{"a": 2, "n": "1"}'), ("revised", 1, '{"é": 5, "a": 9}'),
+        ("broken", 1, '{"a": 1.50}'), ("new", 2, "{}"), ("new", 1, "{}"),
+    ]
+    merged = merge_documents(spark.createDataFrame(store, "doc_key string, payload string"), spark.createDataFrame(texts, "doc_key string, order long, text string"))
+    assert {tuple(row) for row in merged.select("doc_key", "payload", "change").collect()} == {
+        ("same", '{"a": "x", "b": 1}', "unchanged"),
+        ("revised", '{"a": null, "n": "1", "old": [1, {"z": 1, "y": 2}], "é": NaN}', "update"),
+        ("broken", '{"a": 1.5}', "update"),
+        ("new", "{}", "insert"),
+        ("apart", '{"b":1}', None),
+    }
+    assert "Generate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_payload_field_profile_matches_python(spark):
     d = sf_dir("odd")
     store = pd.read_parquet(f"{d}/bronze_store.parquet")

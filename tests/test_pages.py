@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from tenderlake.plans import page_reports
 from tenderlake.session import new_run_folder
-from tenderlake.sources.pages import paged_scan
+from tenderlake.sources.pages import attempt_facts, envelope, paged_scan
 
 
 def _good(row):
@@ -114,6 +114,15 @@ def test_page_unnest_counts_every_good_body(spark):
     assert page_reports.page_unnest(spark, d).count() == want
 
 
+def test_a_body_is_parsed_once_for_all_facts(spark):
+    pages = spark.read.parquet(f"{sf_dir('odd')}/api_pages.parquet")
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType(StructType(StructField(data,")
+
+    assert parses(attempt_facts(pages)) == parses(pages.select(envelope("body"))) > 0
+
+
 def test_bodies_that_look_small_on_disk_are_read_by_several_tasks(spark):
     """One made-up scan of 48 pages, each a notice with a long text."""
     noise = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)))
