@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderlake.llm import jaccard_join
 from tenderlake.llm.exact_dedup import drop_exact_duplicates, duplicate_verdicts
 from tenderlake.llm.jaccard_join import drop_near_duplicates, similar_groups
-from tenderlake.llm.passages import drop_repeated_passages, remove_repeated_passages
+from tenderlake.llm.passages import document_passages, drop_repeated_passages, remove_repeated_passages
 from tenderlake.llm.quality_rules import RULES, beta_prior, drop_low_quality, quality_verdicts
 
 SCHEMA = "doc_id long, text string, source string, keep_id string, n string, kept string"
@@ -174,6 +174,13 @@ def test_repeated_passages(spark, keep_first):
     assert {(*r[:4], bytes(r.kept)) for r in got} == reference_passages(TEXTS, 400, keep_first)
 
 
+def test_the_remaining_text_comes_with_its_digest(spark, tmp_path):
+    table(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    want = {(k, n_bytes, removed, kept.decode("utf-8", "replace")) for k, n_bytes, removed, _, kept in reference_passages(TEXTS, 400, False)}
+    got = document_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "text").collect()
+    assert {tuple(row) for row in got} == want
+
+
 def test_passages_of_over_fifty_words_are_cut_however_short(spark):
     shared = [f"w{k}" for k in range(60)]
     texts = [f"a b {' '.join(shared)} c", f"d {' '.join(shared[:51])} e", f"f {' '.join(shared[5:55])} g", f"h i {'  '.join(shared[9:])} j", None]
